@@ -56,9 +56,9 @@ FLATTEN_STATUSES_SQL = """
 SELECT status_id, created_at, received_at, lang, text, "user".id AS userid,
        "user".screen_name AS screen_name, "user".followers_count AS followers_count,
        "user".friends_count AS friends_count,
-       coalesce(list_transform(entities.hashtags, h -> lower(h.text)), []) AS hashtags,
+       coalesce(list_transform(entities.hashtags, lambda h: lower(h.text)), []) AS hashtags,
        "user".location AS location,
-       coalesce(list_transform(entities.user_mentions, m -> m.id), []) AS mention_ids
+       coalesce(list_transform(entities.user_mentions, lambda m: m.id), []) AS mention_ids
 FROM statuses
 """
 

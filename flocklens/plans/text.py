@@ -139,3 +139,57 @@ def community_topics(spark: SparkSession, root: str, out: str | None = None, see
     result.write.mode("errorifexists").parquet(out)
     spark.sparkContext.setJobDescription(None)
     return spark.read.parquet(out)
+
+
+LOAD_STOPWORDS_SQL = """
+SELECT DISTINCT lower(trim(word, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS word
+FROM stopwords
+WHERE trim(word, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
+"""
+
+_FEED_NOISE_SQL = ", ".join(f"('{w}')" for w in sw.FEED_NOISE_WORDS)
+
+EXTEND_STOPWORDS_SQL = f"""
+WITH base AS ({LOAD_STOPWORDS_SQL}),
+noise(word) AS (VALUES {_FEED_NOISE_SQL})
+SELECT DISTINCT variant, word FROM (
+  SELECT 'community' AS variant, word FROM base UNION ALL SELECT 'corpus', word FROM base
+  UNION ALL SELECT 'community', word FROM noise UNION ALL SELECT 'corpus', word FROM noise
+  UNION ALL SELECT 'community', 'ctto' UNION ALL SELECT 'corpus', 'today'
+  UNION ALL SELECT 'corpus', 'turn'
+) x
+"""
+
+STATUS_CORPUS_SQL = """
+WITH p AS (
+  SELECT _id, userid, string_split(lower(coalesce(status, ' ')), chr(10) || chr(10)) AS parts FROM userdata
+), k AS (
+  SELECT *, len(parts) - coalesce(nullif(list_position(list_reverse(list_transform(parts, lambda x: x <> '')), true), 0),
+                                  len(parts) + 1) + 1 AS keep
+  FROM p
+)
+SELECT _id AS doc_id, userid, array_to_string(list_filter(parts, lambda x, i: i >= 2 AND i <= keep), ' ') AS corpus
+FROM k
+"""
+
+STATUS_TOKENS_SQL = f"""
+WITH c AS ({STATUS_CORPUS_SQL}),
+stop AS (SELECT list(word) AS words FROM ({EXTEND_STOPWORDS_SQL}) s WHERE variant = 'corpus')
+SELECT doc_id, userid,
+       list_filter(regexp_split_to_array(lower(corpus), '[^a-z0-9]+'),
+                   lambda t: length(t) >= 4 AND NOT list_contains(stop.words, t)) AS tokens
+FROM c, stop
+"""
+
+BUILD_VOCABULARY_SQL = f"""
+WITH t AS (SELECT doc_id, unnest(tokens) AS term FROM ({STATUS_TOKENS_SQL}) s),
+s AS (SELECT term, count(*)::BIGINT AS tf, count(DISTINCT doc_id)::BIGINT AS df FROM t GROUP BY term)
+SELECT (row_number() OVER (ORDER BY tf DESC, term) - 1)::INT AS term_index, term, tf, df
+FROM s WHERE df >= 5 ORDER BY tf DESC, term LIMIT 10000
+"""
+
+COUNT_VECTORS_SQL = f"""
+WITH t AS (SELECT doc_id, unnest(tokens) AS term FROM ({STATUS_TOKENS_SQL}) s),
+v AS ({BUILD_VOCABULARY_SQL})
+SELECT doc_id, term_index, count(*)::BIGINT AS count FROM t JOIN v USING (term) GROUP BY doc_id, term_index
+"""
