@@ -286,7 +286,7 @@ def _unit_hash(c: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(c), 11).cast("double") / float(2**53)
 
 
-def approx_structural_similarity(undirected: DataFrame, sample_size: int = 512) -> DataFrame:
+def approx_structural_similarity(undirected: DataFrame, sample_size: int = 1024) -> DataFrame:
     """``(u, v, similarity_estimate)`` with per-edge work bounded by ``sample_size``.
 
     Each vertex keeps the neighbours whose hash falls below

@@ -111,7 +111,7 @@ def top_followed_authors(spark: SparkSession, root: str, k: int = 100) -> DataFr
     return stats.top_followed(follower_degrees(spark, root), k)
 
 
-def approx_structural_similarity(spark: SparkSession, root: str, sample_size: int = 512) -> DataFrame:
+def approx_structural_similarity(spark: SparkSession, root: str, sample_size: int = 1024) -> DataFrame:
     return graph.approx_structural_similarity(undirected_edges(spark, root), sample_size)
 
 
