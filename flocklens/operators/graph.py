@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flocklens.functions import parse_id_list
+from flocklens.sources.tables import checkpoint_root
 
 DEFAULT_EPSILON = 0.5
 MAX_COMPONENT_ROUNDS = 200
@@ -230,6 +231,7 @@ def connected_components(
     Raises if the rounds do not converge rather than return partial labels.
     """
     keys = list(keys or [])
+    checkpoint_root(edges.sparkSession)
     e = (
         edges.where(F.col("u") != F.col("v"))
         .select(*keys, F.greatest("u", "v").alias("x"), F.least("u", "v").alias("y"))

@@ -19,17 +19,18 @@ E_STEP_MAX_ITER = 100
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
-    """Digamma for positive arguments: recurrence up to 6, then the asymptotic series."""
-    x = np.array(x, dtype=np.float64)
-    out = np.zeros_like(x)
-    small = x < 6.0
-    while small.any():
-        out[small] -= 1.0 / x[small]
-        x[small] += 1.0
-        small = x < 6.0
-    f = 1.0 / (x * x)
+    """Digamma for positive arguments.
+
+    Shifts every argument by six with the recurrence
+    ``psi(x) = psi(x + 6) - sum(1 / (x + i), i < 6)``, then uses the
+    asymptotic series, which is accurate to double precision from six on.
+    """
+    x = np.asarray(x, dtype=np.float64)
+    shift = 1.0 / x + 1.0 / (x + 1) + 1.0 / (x + 2) + 1.0 / (x + 3) + 1.0 / (x + 4) + 1.0 / (x + 5)
+    y = x + 6.0
+    f = 1.0 / (y * y)
     series = f * (1.0 / 12 - f * (1.0 / 120 - f * (1.0 / 252 - f * (1.0 / 240 - f / 132))))
-    return out + np.log(x) - 0.5 / x - series
+    return np.log(y) - 0.5 / y - series - shift
 
 
 def _expected_log(param: np.ndarray) -> np.ndarray:

@@ -38,18 +38,22 @@ def stream_source_path(path: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names in ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of the session.
 
     Iterative jobs cut their lineage there and streaming jobs keep their
-    state there, so it must be on storage every executor can reach.
+    state there, so it must be on storage every executor can reach.  It is
+    read from ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``);
+    only when neither is set does the session get one under its warehouse
+    folder, which a cluster keeps on shared storage too.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/flocklens-checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
