@@ -90,3 +90,82 @@ def top_terms(topics: np.ndarray, n: int = 5) -> list[tuple[int, int, int, float
         order = np.argsort(-row, kind="stable")[:n]
         out.extend((topic, rank + 1, int(j), float(row[j])) for rank, j in enumerate(order))
     return out
+
+
+def fit_online_lda_batch(
+    groups: list[tuple[np.ndarray, int, object]],
+    k: int = 10,
+    max_iter: int = 20,
+    subsampling_rate: float = 0.8,
+) -> list[np.ndarray]:
+    """Fit many small groups at once; same result as :func:`fit_online_lda` per group.
+
+    ``groups`` holds ``(counts, corpus_size, seed)`` per group.  Every group
+    keeps its own random stream, drawn in the same order as the single fit,
+    so the numbers agree; the groups only share the vectorised arithmetic.
+    Vocabularies are padded to the largest in the batch and masked.
+    """
+    n = len(groups)
+    if n == 0:
+        return []
+    vmax = max(c.shape[1] for c, _, _ in groups)
+    rngs = [np.random.default_rng(seed) for _, _, seed in groups]
+    mask = np.zeros((n, 1, vmax))
+    lam = np.ones((n, k, vmax))
+    for g, (c, _, _) in enumerate(groups):
+        v = c.shape[1]
+        mask[g, 0, :v] = 1.0
+        lam[g, :, :v] = rngs[g].gamma(GAMMA_SHAPE, 1.0 / GAMMA_SHAPE, size=(k, v))
+    alpha = 1.0 / k
+    eta = 1.0 / k
+    corpus = np.array([float(cs) for _, cs, _ in groups])
+    batch = np.ceil(subsampling_rate * corpus)
+    for t in range(1, max_iter + 1):
+        picked, owners, gammas = [], [], []
+        for g, (c, _, _) in enumerate(groups):
+            rows = np.flatnonzero(rngs[g].random(c.shape[0]) < subsampling_rate)
+            if rows.size == 0 or batch[g] == 0:
+                continue
+            part = np.zeros((rows.size, vmax))
+            part[:, : c.shape[1]] = c[rows]
+            picked.append(part)
+            owners.append(np.full(rows.size, g))
+            gammas.append(rngs[g].gamma(GAMMA_SHAPE, 1.0 / GAMMA_SHAPE, size=(rows.size, k)))
+        if not picked:
+            continue
+        cts = np.concatenate(picked)
+        owner = np.concatenate(owners)
+        gamma = np.concatenate(gammas)
+        lam_sum = (lam * mask).sum(axis=2, keepdims=True)
+        exp_elog_beta = np.exp(digamma(lam) - digamma(lam_sum)) * mask
+        beta_d = exp_elog_beta[owner]
+        exp_elog_theta = np.exp(_expected_log(gamma))
+        active = np.arange(len(owner))
+        for _ in range(E_STEP_MAX_ITER):
+            # Converged documents keep their values, so only active ones are updated.
+            theta_a = exp_elog_theta[active]
+            beta_a = beta_d[active]
+            phi_norm = np.matmul(theta_a[:, None, :], beta_a)[:, 0, :] + 1e-100
+            new_gamma = alpha + theta_a * np.matmul(beta_a, (cts[active] / phi_norm)[:, :, None])[:, :, 0]
+            change = np.abs(new_gamma - gamma[active]).mean(axis=1)
+            gamma[active] = new_gamma
+            exp_elog_theta[active] = np.exp(_expected_log(new_gamma))
+            active = active[change > E_STEP_TOLERANCE]
+            if active.size == 0:
+                break
+        phi_norm = np.matmul(exp_elog_theta[:, None, :], beta_d)[:, 0, :] + 1e-100
+        ratio = cts / phi_norm
+        # Documents are grouped by owner, so per-group sums are segment sums.
+        starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+        updated = owner[starts]
+        per_doc = exp_elog_theta[:, :, None] * ratio[:, None, :]
+        sstats = np.add.reduceat(per_doc, starts, axis=0) * exp_elog_beta[updated]
+        rho = (TAU0 + t) ** (-KAPPA)
+        scale = (corpus[updated] / batch[updated])[:, None, None]
+        lam[updated] = (1.0 - rho) * lam[updated] + rho * (eta + scale * sstats)
+    out = []
+    for g, (c, _, _) in enumerate(groups):
+        v = c.shape[1]
+        topics = lam[g, :, :v]
+        out.append(topics / topics.sum(axis=1, keepdims=True))
+    return out

@@ -97,22 +97,57 @@ def fit_corpus_topics(
 
 
 _GROUP_OUT = "community_id long, topic int, rank int, term_index int, weight double"
-
-
-def _fit_group(seed: int):
+# Communities of at most this many documents x terms share one vectorised fit.
+BATCH_GROUP_CELLS = 200_000
+# Budget of documents x topics x terms held by one vectorised fit.
+CHUNK_CELLS = 4_000_000
+# Target number of count rows handed to one grouped task.
+ROWS_PER_BUCKET = 5_000_000
+
+
+def _group_matrix(g: pd.DataFrame) -> np.ndarray:
+    docs, doc_keys = pd.factorize(g["doc"], sort=True)
+    mat = np.zeros((len(doc_keys), int(g["vocab_size"].iloc[0])), dtype=np.float64)
+    np.add.at(mat, (docs, g["term_index"].to_numpy()), g["count"].to_numpy(dtype=np.float64))
+    return mat
+
+
+def _chunks(items: list, k: int):
+    """Split groups (sorted by vocabulary size) into vectorised fits of bounded size."""
+    chunk, docs, vmin = [], 0, None
+    for item in items:
+        d, v = item[1].shape
+        vmin = v if vmin is None else vmin
+        if chunk and ((docs + d) * v * k > CHUNK_CELLS or v > 2 * vmin + 32):
+            yield chunk
+            chunk, docs, vmin = [], 0, v
+        chunk.append(item)
+        docs += d
+    if chunk:
+        yield chunk
+
+
+def _fit_bucket(seed: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        cid = int(pdf["community_id"].iloc[0])
-        vocab = int(pdf["vocab_size"].iloc[0])
-        corpus = int(pdf["n_docs"].iloc[0])
-        docs, doc_pos = pd.factorize(pdf["doc"], sort=True)
-        mat = np.zeros((len(doc_pos), vocab), dtype=np.float64)
-        np.add.at(mat, (docs, pdf["term_index"].to_numpy()), pdf["count"].to_numpy(dtype=np.float64))
-        topics = fit_online_lda(mat, corpus, NUM_TOPICS, MAX_ITER, SUBSAMPLING_RATE, [seed, cid % 2**64])
-        rows = top_terms(topics, TERMS_PER_TOPIC)
-        return pd.DataFrame(
-            [(cid, t, r, j, w) for t, r, j, w in rows],
-            columns=["community_id", "topic", "rank", "term_index", "weight"],
-        )
+        rows, batched = [], []
+        for cid, g in pdf.groupby("community_id", sort=True):
+            cid = int(cid)
+            mat = _group_matrix(g)
+            corpus = int(g["n_docs"].iloc[0])
+            if mat.size <= BATCH_GROUP_CELLS:
+                batched.append((cid, mat, corpus))
+            else:
+                topics = fit_online_lda(mat, corpus, NUM_TOPICS, MAX_ITER, SUBSAMPLING_RATE, [seed, cid % 2**64])
+                rows.extend((cid, *r) for r in top_terms(topics, TERMS_PER_TOPIC))
+        batched.sort(key=lambda x: (x[1].shape[1], x[0]))
+        for chunk in _chunks(batched, NUM_TOPICS):
+            fits = online_lda.fit_online_lda_batch(
+                [(mat, corpus, [seed, cid % 2**64]) for cid, mat, corpus in chunk],
+                NUM_TOPICS, MAX_ITER, SUBSAMPLING_RATE,
+            )
+            for (cid, _, _), topics in zip(chunk, fits):
+                rows.extend((cid, *r) for r in top_terms(topics, TERMS_PER_TOPIC))
+        return pd.DataFrame(rows, columns=["community_id", "topic", "rank", "term_index", "weight"])
 
     return fit
 
@@ -122,7 +157,7 @@ def fit_group_topics(
     vocabularies: DataFrame,
     doc_counts: DataFrame,
     seed: int = DEFAULT_SEED,
-    max_group_cells: int = MAX_GROUP_CELLS,
+    max_group_cells: int | None = None,
 ) -> DataFrame:
     """``(community_id, topic, rank, term, weight)``: one model per community.
 
@@ -131,20 +166,35 @@ def fit_group_topics(
     ``(community_id, term_index, term)``; ``doc_counts`` is
     ``(community_id, n_docs)`` counting every document, empty ones too.
     A community without any counted term gives no rows.
+
+    Communities are hashed into buckets sized from their total count rows;
+    each bucket is one ``applyInPandas`` task that fits its small
+    communities together in vectorised chunks.  A community above
+    ``max_group_cells`` documents x terms is fitted with Spark ML instead.
     """
+    limit = MAX_GROUP_CELLS if max_group_cells is None else max_group_cells
     sizes = (
         vocabularies.groupBy("community_id").agg(F.count(F.lit(1)).alias("vocab_size"))
         .join(doc_counts, "community_id")
     )
-    nonempty = counts.groupBy("community_id").agg(F.count_distinct("doc").alias("_docs"))
+    nonempty = counts.groupBy("community_id").agg(
+        F.count_distinct("doc").alias("_docs"), F.count(F.lit(1)).alias("_rows")
+    )
     sizes = sizes.join(nonempty, "community_id").withColumn(
-        "_large", F.col("_docs") * F.col("vocab_size") > max_group_cells
+        "_large", F.col("_docs") * F.col("vocab_size") > limit
     ).persist()
-    small = sizes.where(~F.col("_large")).select("community_id", "vocab_size", "n_docs")
+    small = sizes.where(~F.col("_large"))
+    total_rows = small.agg(F.sum("_rows")).first()[0] or 0
+    spark = counts.sparkSession
+    n_buckets = max(2 * spark.sparkContext.defaultParallelism, -(-int(total_rows) // ROWS_PER_BUCKET))
     fitted = (
-        counts.join(small, "community_id")
-        .groupBy("community_id")
-        .applyInPandas(_fit_group(seed), _GROUP_OUT)
+        counts.join(small.select("community_id", "vocab_size", "n_docs"), "community_id")
+        .withColumn("_bucket", F.pmod(F.xxhash64("community_id"), F.lit(n_buckets)))
+        # An explicit partition count keeps one task per bucket: adaptive
+        # execution would otherwise merge the small shuffle into one task.
+        .repartition(n_buckets, "_bucket")
+        .groupBy("_bucket")
+        .applyInPandas(_fit_bucket(seed), _GROUP_OUT)
     )
     large_ids = [r.community_id for r in sizes.where(F.col("_large")).select("community_id").collect()]
     for cid in large_ids:

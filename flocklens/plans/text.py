@@ -113,8 +113,15 @@ def community_vocabularies(spark: SparkSession, root: str) -> DataFrame:
 def community_topic_terms(spark: SparkSession, root: str, seed: int = topics.DEFAULT_SEED) -> DataFrame:
     """A separate ten-topic model per community, all fitted in one grouped job."""
     counts, vocab, doc_counts = _community_documents(spark, root)
+    return _fit_communities(counts, vocab, doc_counts, seed)
+
+
+def _fit_communities(counts: DataFrame, vocab: DataFrame, doc_counts: DataFrame, seed: int) -> DataFrame:
+    """Fit every community's model; intermediate tables read twice are kept in memory."""
+    counts = counts.persist()
     vocab = vocab.persist()
-    vectors = vocabulary.count_vectors(counts, vocab, ["community_id", "doc"], group=["community_id"])
+    doc_counts = doc_counts.persist()
+    vectors = vocabulary.count_vectors(counts, vocab, ["community_id", "doc"], group=["community_id"]).persist()
     return topics.fit_group_topics(vectors, vocab, doc_counts, seed)
 
 
@@ -131,13 +138,12 @@ def community_topics(spark: SparkSession, root: str, out: str | None = None, see
     labels = community_labels(spark, root).persist()
     members = comm.community_members(labels)
     counts, vocab, doc_counts = _community_documents(spark, root, labels)
-    vocab = vocab.persist()
-    vectors = vocabulary.count_vectors(counts, vocab, ["community_id", "doc"], group=["community_id"])
-    fitted = topics.fit_group_topics(vectors, vocab, doc_counts, seed)
+    fitted = _fit_communities(counts, vocab, doc_counts, seed)
     result = topics.flatten_topic_terms(members, fitted)
     out = out or work_path(spark, "community_topics")
     result.write.mode("errorifexists").parquet(out)
     spark.sparkContext.setJobDescription(None)
+    labels.unpersist()
     return spark.read.parquet(out)
 
 

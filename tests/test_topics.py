@@ -107,3 +107,25 @@ def test_community_topics_keep_every_community(spark, sf001):
     assert {r.community_id: (r.size, list(r.members)) for r in result} == members
     assert all(len(r.terms) <= 50 for r in result)
     assert any(r.terms == [] for r in result)
+
+
+def test_batched_fit_equals_single_fits():
+    rng = np.random.default_rng(0)
+    groups = []
+    for g in range(12):
+        d, v = int(rng.integers(2, 20)), int(rng.integers(3, 60))
+        c = rng.poisson(0.4, size=(d, v)).astype(float)
+        c = c[c.sum(axis=1) > 0]
+        groups.append((c, d + 1, [3, g]))
+    single = [online_lda.fit_online_lda(c, n, seed=s) for c, n, s in groups]
+    batch = online_lda.fit_online_lda_batch(groups)
+    assert all(np.allclose(a, b, atol=1e-12) for a, b in zip(single, batch))
+
+
+def test_grouped_fit_without_batching(spark, sf001, monkeypatch):
+    monkeypatch.setattr(topics, "BATCH_GROUP_CELLS", 0)
+    rows = tj.community_topic_terms(spark, sf001).collect()
+    per_c = {}
+    for r in rows:
+        per_c.setdefault(r.community_id, set()).add(r.topic)
+    assert per_c and all(t == set(range(10)) for t in per_c.values())
