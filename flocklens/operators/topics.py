@@ -1,6 +1,6 @@
 """LDA topics: one model for the whole corpus, or one per community.
 
-Settings follow the original jobs: ten topics, twenty iterations of online
+Settings: ten topics, twenty iterations of online
 variational Bayes with mini-batch fraction 0.8 and symmetric priors 1/k
 that are not learned; five terms describe each topic.
 

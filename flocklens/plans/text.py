@@ -1,6 +1,8 @@
 """Jobs over statuses as text: stop lists, corpus, tokens, vocabularies,
 community documents and LDA topics."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from flocklens.plans.graph import community_labels, graph_stats
 from flocklens.sources import stopwords as sw
 from flocklens.sources.tables import read_table, work_path
 
+log = logging.getLogger("flocklens.jobs")
+
 
 def load_stopwords(spark: SparkSession, root: str) -> DataFrame:
     return sw.load_stopwords(read_table(spark, root, "stopwords"))
@@ -128,24 +132,21 @@ def _fit_communities(counts: DataFrame, vocab: DataFrame, doc_counts: DataFrame,
 def community_topics(spark: SparkSession, root: str, out: str | None = None, seed: int = topics.DEFAULT_SEED) -> DataFrame:
     """Flagship: communities of two or more labelled with their topic words.
 
-    Graph size before pruning is logged, singletons are dropped before text
-    is fetched, and the community terms are written to a table.
+    The graph size before pruning is written to ``<out>/graph_stats`` and
+    logged, singletons are dropped before any text is read, and the
+    community terms are written to ``<out>/terms``, which is returned.
     """
-    stats = graph_stats(spark, root).first()
-    spark.sparkContext.setJobDescription(
-        f"community topics: {stats['num_edges']} edges, {stats['num_vertices']} vertices before pruning"
-    )
+    out = out or work_path(spark, "community_topics")
+    stats = graph_stats(spark, root)
+    stats.write.mode("errorifexists").parquet(f"{out}/graph_stats")
+    log.info("community_topics graph before pruning: %s", spark.read.parquet(f"{out}/graph_stats").first().asDict())
     labels = community_labels(spark, root).persist()
     members = comm.community_members(labels)
     counts, vocab, doc_counts = _community_documents(spark, root, labels)
     fitted = _fit_communities(counts, vocab, doc_counts, seed)
-    result = topics.flatten_topic_terms(members, fitted)
-    out = out or work_path(spark, "community_topics")
-    result.write.mode("errorifexists").parquet(out)
-    spark.sparkContext.setJobDescription(None)
+    topics.flatten_topic_terms(members, fitted).write.mode("errorifexists").parquet(f"{out}/terms")
     labels.unpersist()
-    return spark.read.parquet(out)
-
+    return spark.read.parquet(f"{out}/terms")
 
 LOAD_STOPWORDS_SQL = """
 SELECT DISTINCT lower(trim(word, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS word
