@@ -190,11 +190,11 @@ def prune_edges(similarity: DataFrame, epsilon: float = DEFAULT_EPSILON) -> Data
 def _star_round(e: DataFrame, keys: list[str]) -> DataFrame:
     """One large-star step then one small-star step on pointers ``x -> y`` (``x > y``)."""
     # Large star: every larger neighbour of n is re-linked to min(n, N(n)).
+    # Repeated pairs it creates are few (at most a vertex's out-degree) and the
+    # distinct at the end of the round removes them, so no shuffle is spent here.
     mins = e.groupBy(*keys, "x").agg(F.min("y").alias("m"))
-    large = (
-        e.join(mins.withColumnRenamed("x", "y"), [*keys, "y"], "left")
-        .select(*keys, "x", F.coalesce("m", "y").alias("y"))
-        .distinct()
+    large = e.join(mins.withColumnRenamed("x", "y"), [*keys, "y"], "left").select(
+        *keys, "x", F.coalesce("m", "y").alias("y")
     )
     # Small star: n and its smaller neighbours are linked to the smallest of them.
     mins = large.groupBy(*keys, "x").agg(F.min("y").alias("m"))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flocklens.operators import communities as comm
-from flocklens.operators import topics, vocabulary
-from flocklens.plans.graph import community_labels, graph_stats
+from flocklens.operators import graph, topics, vocabulary
+from flocklens.plans.graph import community_labels
 from flocklens.sources import stopwords as sw
 from flocklens.sources.tables import read_table, work_path
 
@@ -137,15 +137,16 @@ def community_topics(spark: SparkSession, root: str, out: str | None = None, see
     community terms are written to ``<out>/terms``, which is returned.
     """
     out = out or work_path(spark, "community_topics")
-    stats = graph_stats(spark, root)
-    stats.write.mode("errorifexists").parquet(f"{out}/graph_stats")
+    edges = graph.follower_edges(read_table(spark, root, "tweets")).persist()
+    graph.graph_stats(edges).write.mode("errorifexists").parquet(f"{out}/graph_stats")
     log.info("community_topics graph before pruning: %s", spark.read.parquet(f"{out}/graph_stats").first().asDict())
-    labels = community_labels(spark, root).persist()
+    labels = graph.detect_communities(graph.undirected_edges(edges), graph.graph_vertices(edges)).persist()
     members = comm.community_members(labels)
     counts, vocab, doc_counts = _community_documents(spark, root, labels)
     fitted = _fit_communities(counts, vocab, doc_counts, seed)
     topics.flatten_topic_terms(members, fitted).write.mode("errorifexists").parquet(f"{out}/terms")
     labels.unpersist()
+    edges.unpersist()
     return spark.read.parquet(f"{out}/terms")
 
 LOAD_STOPWORDS_SQL = """
