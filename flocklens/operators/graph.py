@@ -105,10 +105,18 @@ def degrees(undirected: DataFrame) -> DataFrame:
 
 
 def _with_degrees(undirected: DataFrame) -> DataFrame:
+    """Edges with both ends' degrees, written once to the checkpoint folder.
+
+    Every later step reads this table two or three times; materialising it
+    once keeps the upstream parsing and de-duplication from being redone
+    for each reader and cuts the lineage.
+    """
+    checkpoint_root(undirected.sparkSession)
     deg = degrees(undirected)
     return (
         undirected.join(deg.select(F.col("id").alias("u"), F.col("deg").alias("deg_u")), "u")
         .join(deg.select(F.col("id").alias("v"), F.col("deg").alias("deg_v")), "v")
+        .checkpoint()
     )
 
 
