@@ -73,11 +73,12 @@ def every_user_id(statuses: DataFrame, follows: DataFrame, tweets: DataFrame, pr
     )
 
 
-def approx_distinct(ids: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct(ids: DataFrame, rsd: float = 0.0075) -> DataFrame:
     """One row ``users``: HyperLogLog++ estimate of distinct ids.
 
-    ``rsd = 0.005`` is a 0.5% standard error, so a 2% bound is four standard
-    errors; each task keeps one fixed-size sketch.
+    ``rsd = 0.0075`` selects 2^15 registers, whose standard error is
+    1.04 / sqrt(2^15) = 0.57%, so a 2% bound is 3.5 standard errors.  Each
+    task keeps one fixed-size sketch (about 26 KB) whatever the data size.
     """
     return ids.agg(F.approx_count_distinct("id", rsd).cast("double").alias("users"))
 
