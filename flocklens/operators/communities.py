@@ -114,3 +114,21 @@ def community_hashtags(membership: DataFrame, userdata: DataFrame, k: int = 5) -
     )
     ranked = top_per_group(counts, ["community_id"], [F.desc("uses"), F.asc("hashtag")], k)
     return ranked.select("community_id", F.col("rank").cast("int"), "hashtag", "uses")
+
+
+def community_activity(labels: DataFrame, statuses: DataFrame, min_size: int = 2) -> DataFrame:
+    """``(community_id, day, posts, authors)``: landed posts of each community's members per day.
+
+    Posts are first counted per author and day, so an author who posts a
+    large share of the feed becomes one row per day before the join with
+    the community labels.
+    """
+    per_author = statuses.groupBy(
+        F.col("user.id").alias("userid"), F.to_date("created_at").alias("day")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    members = community_membership(labels, min_size)
+    return (
+        per_author.join(members, "userid")
+        .groupBy("community_id", "day")
+        .agg(F.sum("n").cast("bigint").alias("posts"), F.count(F.lit(1)).cast("bigint").alias("authors"))
+    )

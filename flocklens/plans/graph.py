@@ -103,6 +103,11 @@ def follower_communities(spark: SparkSession, root: str, epsilon: float = graph.
     return comm.community_members(labels)
 
 
+def community_activity_timeline(spark: SparkSession, root: str, epsilon: float = graph.DEFAULT_EPSILON) -> DataFrame:
+    """Posts and active authors per follower community and day, from landed statuses."""
+    return comm.community_activity(community_labels(spark, root, epsilon), read_table(spark, root, "statuses"))
+
+
 def follower_degrees(spark: SparkSession, root: str) -> DataFrame:
     return stats.follower_degrees(read_table(spark, root, "follows"))
 

@@ -232,3 +232,20 @@ def test_follower_edges_use_latest_list(spark):
 def test_sizes_of_communities(spark):
     labels = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "userid long, community_id long")
     assert sorted(spark_rows(comm.size_histogram(labels))) == [(1, 1), (2, 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_community_activity_brute_force(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    labels = {r.userid: r.community_id for r in gj.detect_communities(spark, root).collect()}
+    sizes = Counter(labels.values())
+    rows = duck_for(root).execute('SELECT "user".id, CAST(created_at AS DATE) FROM statuses').fetchall()
+    posts, authors = Counter(), defaultdict(set)
+    for u, day in rows:
+        c = labels.get(u)
+        if c is not None and sizes[c] >= 2:
+            posts[(c, day)] += 1
+            authors[(c, day)].add(u)
+    want = sorted((c, d, n, len(authors[(c, d)])) for (c, d), n in posts.items())
+    got = sorted((r.community_id, r.day, r.posts, r.authors) for r in gj.community_activity_timeline(spark, root).collect())
+    assert got == want
