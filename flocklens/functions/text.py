@@ -36,9 +36,12 @@ def strip_header(s: Column) -> Column:
     return F.array_join(body, " ")
 
 
-def tokenize(s: Column, min_length: int = MIN_TOKEN_LENGTH) -> Column:
-    """Lower-case ASCII letter-digit runs of at least ``min_length`` characters."""
-    pieces = F.split(F.lower(s), TOKEN_SEPARATOR)
+def tokenize(s: Column, min_length: int = MIN_TOKEN_LENGTH, pattern: str = TOKEN_SEPARATOR) -> Column:
+    """Lower-case tokens of at least ``min_length`` characters, split at ``pattern``.
+
+    The default pattern keeps ASCII letter-digit runs only.
+    """
+    pieces = F.split(F.lower(s), pattern)
     return F.filter(pieces, lambda t: F.length(t) >= min_length)
 
 

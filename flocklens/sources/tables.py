@@ -24,6 +24,16 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     return reader.load(table_path(root, name, fmt))
 
 
+def read_collection(
+    spark: SparkSession, path: str, schema=None, fmt: str = "parquet", **options
+) -> DataFrame:
+    """Full scan of a stored collection at ``path`` in any Spark source format."""
+    reader = spark.read.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
 def stream_source_path(path: str) -> str:
     """Path a file stream source can watch.
 

@@ -66,3 +66,13 @@ def test_upsert_twice_gives_same_table(spark, sf001, scratch):
     twice = users.upsert_userdata(fresh, stored).select("userid", "status", "hashtags")
     assert spark_rows(twice) == spark_rows(once)
     assert once.count() == once.select("userid").distinct().count()
+
+
+def test_follower_cap_keeps_smallest_ids(spark):
+    follows = spark.createDataFrame([(i, 1) for i in (9, 3, 7, 3, 5)] + [(2, 4)], "follower_id long, followee_id long")
+    from flocklens.operators.enrich import follower_lists
+
+    got = {r.userid: r.followers for r in follower_lists(follows, max_followers=2).collect()}
+    assert got == {1: [3, 5], 4: [2]}
+    full = {r.userid: r.followers for r in follower_lists(follows).collect()}
+    assert full == {1: [3, 5, 7, 9], 4: [2]}
