@@ -59,13 +59,14 @@ def test_append_userdata_runs_once(spark, sf001, scratch):
 
 def test_upsert_twice_gives_same_table(spark, sf001, scratch):
     once = cj.upsert_userdata(spark, sf001, out=f"{scratch}/u1")
-    report = cj.upsert_report(spark, f"{scratch}/u1")
+    report = cj.upsert_report(spark, sf001)
     assert sum(report.values()) == once.count()
     fresh = users.full_userdata_lookup(read_table(spark, sf001, "tweets"), read_table(spark, sf001, "profiles"))
     stored = coll.load_userdata(spark.read.parquet(f"{scratch}/u1"))
     twice = users.upsert_userdata(fresh, stored).select("userid", "status", "hashtags")
     assert spark_rows(twice) == spark_rows(once)
     assert once.count() == once.select("userid").distinct().count()
+    assert spark.read.parquet(f"{scratch}/u1").columns == ["_id", "userid", "status", "hashtags"]
 
 
 def test_follower_cap_keeps_smallest_ids(spark):
