@@ -21,9 +21,10 @@ Scale notes:
   costs the current round.
 """
 
+import uuid
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flocklens.functions import parse_id_list
@@ -195,36 +196,47 @@ def prune_edges(similarity: DataFrame, epsilon: float = DEFAULT_EPSILON) -> Data
 
 # -- connected components -----------------------------------------------------
 
-def _star_round(e: DataFrame, keys: list[str]) -> DataFrame:
-    """One large-star step then one small-star step on pointers ``x -> y`` (``x > y``)."""
+def _star_round(e: DataFrame, keys: list[str], multi: Observation, chained: Observation) -> DataFrame:
+    """One large-star step then one small-star step on pointers ``x -> y`` (``x > y``).
+
+    The large-star step also measures its input: ``multi`` counts vertices
+    with more than one pointer and ``chained`` counts pointers to a vertex
+    that itself points further.  Both are zero exactly when the input is
+    already a forest of stars, i.e. the labelling has converged; the counts
+    come from aggregates the step computes anyway.
+    """
     # Large star: every larger neighbour of n is re-linked to min(n, N(n)).
     # Repeated pairs it creates are few (at most a vertex's out-degree) and the
     # distinct at the end of the round removes them, so no shuffle is spent here.
-    mins = e.groupBy(*keys, "x").agg(F.min("y").alias("m"))
+    mins = (
+        e.groupBy(*keys, "x")
+        .agg(F.min("y").alias("m"), F.count(F.lit(1)).alias("c"))
+        .observe(multi, F.count_if(F.col("c") > 1).alias("n"))
+        .drop("c")
+    )
+    # ``ch`` marks a pointer whose target points further; it rides along to a
+    # point of the plan that is evaluated once, where it is counted.
     large = e.join(mins.withColumnRenamed("x", "y"), [*keys, "y"], "left").select(
-        *keys, "x", F.coalesce("m", "y").alias("y")
+        *keys, "x", F.coalesce("m", "y").alias("y"), F.col("m").isNotNull().alias("ch")
     )
     # Small star: n and its smaller neighbours are linked to the smallest of them.
     mins = large.groupBy(*keys, "x").agg(F.min("y").alias("m"))
-    small = large.join(mins, [*keys, "x"]).select(
-        *keys,
-        F.explode(
-            F.array(
-                F.struct(F.col("x").alias("x"), F.col("m").alias("y")),
-                F.struct(F.col("y").alias("x"), F.col("m").alias("y")),
-            )
-        ).alias("p"),
+    small = (
+        large.join(mins, [*keys, "x"])
+        .observe(chained, F.count_if(F.col("ch")).alias("n"))
+        .select(
+            *keys,
+            F.explode(
+                F.array(
+                    F.struct(F.col("x").alias("x"), F.col("m").alias("y")),
+                    F.struct(F.col("y").alias("x"), F.col("m").alias("y")),
+                )
+            ).alias("p"),
+        )
     )
     return small.select(*keys, "p.x", "p.y").where(F.col("x") != F.col("y")).distinct()
 
 
-def _is_star_forest(e: DataFrame, keys: list[str]) -> bool:
-    """True when each vertex points at most once, and only at a root."""
-    multi = e.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1).select(*keys, "x")
-    chained = e.select(*keys, F.col("y").alias("x")).join(e.select(*keys, "x"), [*keys, "x"], "left_semi")
-    return multi.unionByName(chained).isEmpty()
-
-
 def connected_components(
     vertices: DataFrame,
     edges: DataFrame,
@@ -246,12 +258,19 @@ def connected_components(
         .distinct()
         .checkpoint()
     )
-    for _ in range(max_rounds):
-        if _is_star_forest(e, keys):
+    # Without edges every vertex is its own component (and a round over no
+    # partitions would report no measurements).
+    rounds = 0 if e.isEmpty() else max_rounds
+    for _ in range(rounds):
+        tag = uuid.uuid4().hex[:8]
+        multi, chained = Observation(f"multi_{tag}"), Observation(f"chained_{tag}")
+        following = _star_round(e, keys, multi, chained).checkpoint()
+        if multi.get["n"] == 0 and chained.get["n"] == 0:
             break
-        e = _star_round(e, keys).checkpoint()
+        e = following
     else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        if rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     pointers = e.select(*keys, F.col("x").alias("id"), F.col("y").alias("root"))
     return vertices.select(*keys, "id").join(pointers, [*keys, "id"], "left").select(
         *keys, "id", F.coalesce("root", "id").alias("component")
