@@ -305,6 +305,8 @@ def communities_by_epsilon(
     keyed_vertices = F.explode(F.array(*[F.lit(float(e)) for e in epsilons]))
     all_vertices = vertices.select(keyed_vertices.alias("epsilon"), "id")
     labels = connected_components(all_vertices, kept, keys=["epsilon"])
+    # The rounds have run and checkpointed their edges; the scores are not read again.
+    sim.unpersist()
     return labels.select("epsilon", F.col("id").alias("userid"), F.col("component").alias("community_id"))
 
 

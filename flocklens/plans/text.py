@@ -114,19 +114,34 @@ def community_vocabularies(spark: SparkSession, root: str) -> DataFrame:
     return vocab
 
 
-def community_topic_terms(spark: SparkSession, root: str, seed: int = topics.DEFAULT_SEED) -> DataFrame:
-    """A separate ten-topic model per community, all fitted in one grouped job."""
+def community_topic_terms(
+    spark: SparkSession, root: str, out: str | None = None, seed: int = topics.DEFAULT_SEED
+) -> DataFrame:
+    """A separate ten-topic model per community, all fitted in one grouped job.
+
+    The topic table is written to ``out`` and returned from there.
+    """
     counts, vocab, doc_counts = _community_documents(spark, root)
-    return _fit_communities(counts, vocab, doc_counts, seed)
+    out = out or work_path(spark, "community_topic_terms")
+    _fit_communities(counts, vocab, doc_counts, seed, lambda fitted: fitted.write.parquet(out))
+    return spark.read.parquet(out)
 
 
-def _fit_communities(counts: DataFrame, vocab: DataFrame, doc_counts: DataFrame, seed: int) -> DataFrame:
-    """Fit every community's model; intermediate tables read twice are kept in memory."""
-    counts = counts.persist()
-    vocab = vocab.persist()
-    doc_counts = doc_counts.persist()
+def _fit_communities(counts: DataFrame, vocab: DataFrame, doc_counts: DataFrame, seed: int, sink) -> None:
+    """Fit every community's model and hand the result to ``sink``.
+
+    The inputs are each read several times by the fit, so they are cached
+    for its duration and released once ``sink`` has consumed the result.
+    """
+    cached = [counts.persist(), vocab.persist(), doc_counts.persist()]
+    counts, vocab, doc_counts = cached
     vectors = vocabulary.count_vectors(counts, vocab, ["community_id", "doc"], group=["community_id"]).persist()
-    return topics.fit_group_topics(vectors, vocab, doc_counts, seed)
+    cached.append(vectors)
+    try:
+        sink(topics.fit_group_topics(vectors, vocab, doc_counts, seed))
+    finally:
+        for df in cached:
+            df.unpersist()
 
 
 def community_topics(spark: SparkSession, root: str, out: str | None = None, seed: int = topics.DEFAULT_SEED) -> DataFrame:
@@ -143,8 +158,10 @@ def community_topics(spark: SparkSession, root: str, out: str | None = None, see
     labels = graph.detect_communities(graph.undirected_edges(edges), graph.graph_vertices(edges)).persist()
     members = comm.community_members(labels)
     counts, vocab, doc_counts = _community_documents(spark, root, labels)
-    fitted = _fit_communities(counts, vocab, doc_counts, seed)
-    topics.flatten_topic_terms(members, fitted).write.mode("errorifexists").parquet(f"{out}/terms")
+    _fit_communities(
+        counts, vocab, doc_counts, seed,
+        lambda fitted: topics.flatten_topic_terms(members, fitted).write.parquet(f"{out}/terms"),
+    )
     labels.unpersist()
     edges.unpersist()
     return spark.read.parquet(f"{out}/terms")
