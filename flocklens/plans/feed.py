@@ -8,31 +8,38 @@ from flocklens.sources.tables import read_table, work_path
 
 
 def flatten_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed status in the flat tweet shape, nothing filtered."""
     return ingest.flatten_statuses(read_table(spark, root, "statuses"))
 
 
 def ingest_filter_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows left after each of the four ingest tests, in order."""
     return ingest.ingest_filter_counts(read_table(spark, root, "statuses"))
 
 
 def running_count(spark: SparkSession, root: str) -> DataFrame:
+    """Passing rows per one-second landing batch and the running total."""
     return ingest.running_count(read_table(spark, root, "statuses"))
 
 
 def top_hashtags(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The k most used hashtags of the landed statuses, case-insensitive."""
     return stats.top_hashtags(read_table(spark, root, "statuses"), k)
 
 
 def author_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, distinct posts, hashtag uses and first and last post time per author."""
     return stats.author_activity(read_table(spark, root, "statuses"))
 
 
 def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct user ids across all tables."""
     ids = stats.every_user_id(*(read_table(spark, root, t) for t in ("statuses", "follows", "tweets", "profiles", "userdata")))
     return stats.approx_distinct(ids)
 
 
 def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter hashtags from a frequent-items sketch, with exact counts."""
     return stats.heavy_hitter_tags(read_table(spark, root, "statuses"))
 
 

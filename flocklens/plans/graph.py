@@ -28,42 +28,52 @@ def community_labels(spark: SparkSession, root: str, epsilon: float = graph.DEFA
 
 
 def follower_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Directed follower graph of the tweets collection: follower to author, weight one."""
     return _edges(spark, root)
 
 
 def graph_vertices(spark: SparkSession, root: str) -> DataFrame:
+    """Every id at either end of a follower edge."""
     return graph.graph_vertices(_edges(spark, root))
 
 
 def graph_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Edges (parallel ones counted) and vertices of the follower graph before pruning."""
     return graph.graph_stats(_edges(spark, root))
 
 
 def undirected_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Simple undirected follower graph: each linked pair once."""
     return graph.undirected_edges(_edges(spark, root))
 
 
 def structural_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Closed-neighbourhood structural similarity of every follower-graph edge."""
     return graph.structural_similarity(undirected_edges(spark, root))
 
 
 def prune_edges(spark: SparkSession, root: str, epsilon: float = graph.DEFAULT_EPSILON) -> DataFrame:
+    """Follower-graph edges whose similarity reaches epsilon, compared exactly."""
     return graph.prune_edges(structural_similarity(spark, root), epsilon)
 
 
 def detect_communities(spark: SparkSession, root: str, epsilon: float = graph.DEFAULT_EPSILON) -> DataFrame:
+    """SCAN communities of the follower graph (closed neighbourhoods), one label per vertex."""
     return community_labels(spark, root, epsilon, closed=True)
 
 
 def detect_communities_open(spark: SparkSession, root: str, epsilon: float = graph.DEFAULT_EPSILON) -> DataFrame:
+    """SCAN communities with open neighbourhoods; edges in no triangle never survive."""
     return community_labels(spark, root, epsilon, closed=False)
 
 
 def community_members(spark: SparkSession, root: str, epsilon: float = graph.DEFAULT_EPSILON) -> DataFrame:
+    """Communities of two or more members with sorted member lists and sizes."""
     return comm.community_members(community_labels(spark, root, epsilon))
 
 
 def community_size_histogram(spark: SparkSession, root: str, epsilon: float = graph.DEFAULT_EPSILON) -> DataFrame:
+    """How many communities have each size, singletons included."""
     return comm.size_histogram(community_labels(spark, root, epsilon))
 
 
@@ -109,18 +119,22 @@ def community_activity_timeline(spark: SparkSession, root: str, epsilon: float =
 
 
 def follower_degrees(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct followers and followings of every id in follows, self-follows ignored."""
     return stats.follower_degrees(read_table(spark, root, "follows"))
 
 
 def top_followed_authors(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The k most-followed users, ties by smaller id."""
     return stats.top_followed(follower_degrees(spark, root), k)
 
 
 def approx_structural_similarity(spark: SparkSession, root: str, sample_size: int = 1024) -> DataFrame:
+    """Structural similarity from consistent neighbourhood samples; exact for low degrees."""
     return graph.approx_structural_similarity(undirected_edges(spark, root), sample_size)
 
 
 def approx_follower_degree_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of per-user follower counts."""
     return stats.degree_quantiles(follower_degrees(spark, root))
 
 

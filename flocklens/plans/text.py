@@ -16,10 +16,12 @@ log = logging.getLogger("flocklens.jobs")
 
 
 def load_stopwords(spark: SparkSession, root: str) -> DataFrame:
+    """The stop-word file as a clean set of lower-case words."""
     return sw.load_stopwords(read_table(spark, root, "stopwords"))
 
 
 def extend_stopwords(spark: SparkSession, root: str) -> DataFrame:
+    """The community and corpus stop lists: file words plus fixed feed-noise words."""
     return sw.extend_stopwords(read_table(spark, root, "stopwords"))
 
 
@@ -28,10 +30,12 @@ def _stop(spark: SparkSession, root: str, variant: str) -> list[str]:
 
 
 def status_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """One lower-cased, header-stripped document per userdata row."""
     return vocabulary.status_corpus(read_table(spark, root, "userdata"))
 
 
 def status_tokens(spark: SparkSession, root: str, variant: str = "corpus") -> DataFrame:
+    """Token lists of the status corpus with a stop list removed."""
     return vocabulary.status_tokens(read_table(spark, root, "userdata"), _stop(spark, root, variant))
 
 
@@ -43,11 +47,13 @@ def _corpus_counts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 def build_vocabulary(
     spark: SparkSession, root: str, size: int = vocabulary.GLOBAL_VOCAB_SIZE, min_df: int = vocabulary.GLOBAL_MIN_DF
 ) -> DataFrame:
+    """The most frequent corpus terms among those in at least min_df documents."""
     _, counts = _corpus_counts(spark, root)
     return vocabulary.build_vocabulary(counts, size, min_df)
 
 
 def count_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Raw term counts of every document over the global vocabulary, in long form."""
     _, counts = _corpus_counts(spark, root)
     vocab = vocabulary.build_vocabulary(counts)
     return vocabulary.count_vectors(counts, vocab, ["doc_id"])
@@ -72,11 +78,13 @@ def _membership(spark: SparkSession, root: str) -> DataFrame:
 
 
 def member_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored status of every member of a community of two or more."""
     statuses = comm.member_statuses(_membership(spark, root), read_table(spark, root, "userdata"))
     return statuses.select("community_id", "userid", "status")
 
 
 def community_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Members and all their stored statuses per community."""
     labels = community_labels(spark, root).persist()
     members = comm.community_members(labels)
     statuses = comm.member_statuses(comm.community_membership(labels), read_table(spark, root, "userdata"))
@@ -84,6 +92,7 @@ def community_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def community_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per community: size, members with a status, documents and usable tokens."""
     labels = community_labels(spark, root).persist()
     members = comm.community_members(labels)
     statuses = comm.member_statuses(comm.community_membership(labels), read_table(spark, root, "userdata"))
@@ -91,6 +100,7 @@ def community_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def community_hashtags(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The five most used hashtags of each community's members."""
     return comm.community_hashtags(_membership(spark, root), read_table(spark, root, "userdata"), k)
 
 
@@ -110,6 +120,7 @@ def _community_documents(
 
 
 def community_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """A separate vocabulary for each community's documents."""
     _, vocab, _ = _community_documents(spark, root)
     return vocab
 
