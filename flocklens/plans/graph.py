@@ -212,3 +212,86 @@ reach(id, r) AS (
 )
 SELECT id AS userid, min(r) AS component FROM reach GROUP BY id
 """
+
+
+def _similarity_sql(undirected_sql: str, closed: bool = True) -> str:
+    """Structural similarity of every edge of the undirected graph ``undirected_sql``."""
+    extra, own = (2, 1) if closed else (0, 0)
+    return f"""
+WITH ue AS ({undirected_sql}),
+adj AS (SELECT u AS a, v AS b FROM ue UNION ALL SELECT v, u FROM ue),
+deg AS (SELECT a AS id, count(*) AS d FROM adj GROUP BY a),
+tri AS (
+  SELECT ue.u, ue.v, count(*) AS t
+  FROM ue JOIN adj x ON x.a = ue.u JOIN adj y ON y.a = ue.v AND y.b = x.b
+  GROUP BY ue.u, ue.v
+)
+SELECT ue.u, ue.v, (coalesce(tri.t, 0) + {extra})::BIGINT AS common,
+       (du.d + {own})::BIGINT AS size_u, (dv.d + {own})::BIGINT AS size_v
+FROM ue JOIN deg du ON du.id = ue.u JOIN deg dv ON dv.id = ue.v
+LEFT JOIN tri ON tri.u = ue.u AND tri.v = ue.v
+"""
+
+
+def _communities_sql(undirected_sql: str, vertices_sql: str, closed: bool = True) -> str:
+    """SCAN labels at epsilon 1/2: kept edges, then components by recursive reachability."""
+    return f"""
+WITH RECURSIVE s AS ({_similarity_sql(undirected_sql, closed)}),
+kept AS (SELECT u, v FROM s WHERE CAST(common AS HUGEINT) * common * 4 >= CAST(size_u AS HUGEINT) * size_v),
+adj AS (SELECT u AS a, v AS b FROM kept UNION SELECT v, u FROM kept),
+verts AS ({vertices_sql}),
+reach(id, r) AS (
+  SELECT id, id FROM verts
+  UNION
+  SELECT reach.id, adj.b FROM reach JOIN adj ON adj.a = reach.r
+)
+SELECT id AS userid, min(r) AS community_id FROM reach GROUP BY id
+"""
+
+
+GRAPH_VERTICES_SQL = f"""
+WITH e AS ({FOLLOWER_EDGES_SQL}) SELECT src AS id FROM e UNION SELECT dst FROM e
+"""
+
+DETECT_COMMUNITIES_SQL = _communities_sql(UNDIRECTED_EDGES_SQL, GRAPH_VERTICES_SQL)
+
+DETECT_COMMUNITIES_OPEN_SQL = _communities_sql(UNDIRECTED_EDGES_SQL, GRAPH_VERTICES_SQL, closed=False)
+
+
+def _members_sql(labels_sql: str) -> str:
+    return f"""
+SELECT community_id, count(*)::INT AS size, list_sort(list(userid)) AS members
+FROM ({labels_sql}) l GROUP BY community_id HAVING count(*) >= 2
+"""
+
+
+COMMUNITY_MEMBERS_SQL = _members_sql(DETECT_COMMUNITIES_SQL)
+
+COMMUNITY_SIZE_HISTOGRAM_SQL = f"""
+SELECT size::INT AS size, count(*)::BIGINT AS communities
+FROM (SELECT community_id, count(*) AS size FROM ({DETECT_COMMUNITIES_SQL}) l GROUP BY community_id) c
+GROUP BY size
+"""
+
+FOLLOWS_COMMUNITIES_SQL = _communities_sql(
+    "SELECT DISTINCT least(follower_id, followee_id) AS u, greatest(follower_id, followee_id) AS v "
+    "FROM follows WHERE follower_id <> followee_id",
+    "SELECT follower_id AS id FROM follows UNION SELECT followee_id FROM follows",
+)
+
+_AUTHOR_LINKS_SQL = """
+SELECT DISTINCT f.follower_id AS src, f.followee_id AS dst
+FROM follows f
+WHERE f.follower_id <> f.followee_id AND f.followee_id IN (
+  SELECT "user".id FROM statuses
+  WHERE lang = 'en' AND "user".followers_count > 3 AND "user".protected = false
+    AND contains(text, '#') AND len(entities.hashtags) > 0
+)
+"""
+
+FOLLOWER_COMMUNITIES_SQL = _members_sql(
+    _communities_sql(
+        f"SELECT DISTINCT least(src, dst) AS u, greatest(src, dst) AS v FROM ({_AUTHOR_LINKS_SQL}) l",
+        f"SELECT src AS id FROM ({_AUTHOR_LINKS_SQL}) l UNION SELECT dst FROM ({_AUTHOR_LINKS_SQL}) l",
+    )
+)

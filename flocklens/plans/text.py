@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flocklens.operators import communities as comm
 from flocklens.operators import graph, topics, vocabulary
+from flocklens.plans import graph as graph_sql
 from flocklens.plans.graph import community_labels
 from flocklens.sources import stopwords as sw
 from flocklens.sources.tables import read_table, work_path
@@ -229,3 +230,37 @@ WITH t AS (SELECT doc_id, unnest(tokens) AS term FROM ({STATUS_TOKENS_SQL}) s),
 v AS ({BUILD_VOCABULARY_SQL})
 SELECT doc_id, term_index, count(*)::BIGINT AS count FROM t JOIN v USING (term) GROUP BY doc_id, term_index
 """
+
+_MEMBERSHIP_SQL = f"""
+SELECT userid, community_id FROM ({graph_sql.DETECT_COMMUNITIES_SQL}) l
+WHERE community_id IN (
+  SELECT community_id FROM ({graph_sql.DETECT_COMMUNITIES_SQL}) c GROUP BY community_id HAVING count(*) >= 2
+)
+"""
+
+MEMBER_STATUSES_SQL = f"""
+SELECT m.community_id, m.userid, lower(coalesce(u.status, ' ')) AS status
+FROM ({_MEMBERSHIP_SQL}) m JOIN userdata u USING (userid)
+"""
+
+COMMUNITY_CORPUS_SQL = f"""
+WITH docs AS (
+  SELECT m.community_id, list(lower(coalesce(u.status, ' ')) ORDER BY m.userid, u._id) AS statuses
+  FROM ({_MEMBERSHIP_SQL}) m JOIN userdata u USING (userid) GROUP BY m.community_id
+)
+SELECT c.community_id, c.members, coalesce(d.statuses, []) AS statuses
+FROM ({graph_sql.COMMUNITY_MEMBERS_SQL}) c LEFT JOIN docs d USING (community_id)
+"""
+
+COMMUNITY_HASHTAGS_SQL = f"""
+WITH tags AS (
+  SELECT m.community_id, lower(t) AS hashtag
+  FROM ({_MEMBERSHIP_SQL}) m JOIN userdata u USING (userid),
+       unnest(list_filter(string_split(u.hashtags, ' '), lambda p: p <> '')) AS x(t)
+), counts AS (
+  SELECT community_id, hashtag, count(*)::BIGINT AS uses FROM tags GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY community_id ORDER BY uses DESC, hashtag) AS rank FROM counts
+)
+SELECT community_id, rank::INT AS rank, hashtag, uses FROM ranked WHERE rank <= 5
+"""
