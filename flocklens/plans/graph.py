@@ -295,3 +295,12 @@ FOLLOWER_COMMUNITIES_SQL = _members_sql(
         f"SELECT src AS id FROM ({_AUTHOR_LINKS_SQL}) l UNION SELECT dst FROM ({_AUTHOR_LINKS_SQL}) l",
     )
 )
+
+COMMUNITY_ACTIVITY_TIMELINE_SQL = f"""
+WITH labels AS ({DETECT_COMMUNITIES_SQL}),
+big AS (SELECT community_id FROM labels GROUP BY community_id HAVING count(*) >= 2),
+m AS (SELECT userid, community_id FROM labels WHERE community_id IN (SELECT community_id FROM big)),
+p AS (SELECT "user".id AS userid, CAST(created_at AS DATE) AS day, count(*) AS n FROM statuses GROUP BY 1, 2)
+SELECT m.community_id, p.day, sum(p.n)::BIGINT AS posts, count(*)::BIGINT AS authors
+FROM p JOIN m USING (userid) GROUP BY 1, 2
+"""
