@@ -264,3 +264,43 @@ WITH tags AS (
 )
 SELECT community_id, rank::INT AS rank, hashtag, uses FROM ranked WHERE rank <= 5
 """
+
+_COMMUNITY_DOCS_SQL = f"""
+WITH d AS (
+  SELECT m.community_id, m.userid, u._id,
+         string_split(lower(coalesce(u.status, ' ')), chr(10) || chr(10)) AS parts
+  FROM ({_MEMBERSHIP_SQL}) m JOIN userdata u USING (userid)
+), k AS (
+  SELECT *, len(parts) - coalesce(nullif(list_position(list_reverse(list_transform(parts, lambda x: x <> '')), true), 0),
+                                  len(parts) + 1) + 1 AS keep
+  FROM d
+), stop AS (SELECT list(word) AS words FROM ({EXTEND_STOPWORDS_SQL}) s WHERE variant = 'community')
+SELECT community_id, userid, _id,
+       list_filter(regexp_split_to_array(array_to_string(list_filter(parts, lambda x, i: i >= 2 AND i <= keep), ' '),
+                                         '[^a-z0-9]+'),
+                   lambda t: length(t) >= 4 AND NOT list_contains(stop.words, t)) AS tokens
+FROM k, stop
+"""
+
+COMMUNITY_VOCABULARIES_SQL = f"""
+WITH t AS (SELECT community_id, userid, _id, unnest(tokens) AS term FROM ({_COMMUNITY_DOCS_SQL}) d),
+s AS (
+  SELECT community_id, term, count(*)::BIGINT AS tf, count(DISTINCT (userid, _id))::BIGINT AS df
+  FROM t GROUP BY community_id, term
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY community_id ORDER BY tf DESC, term) AS rk FROM s
+)
+SELECT community_id, (rk - 1)::INT AS term_index, term, tf, df FROM r WHERE rk <= 1000
+"""
+
+COMMUNITY_SUMMARY_SQL = f"""
+WITH d AS ({_COMMUNITY_DOCS_SQL}),
+per AS (
+  SELECT community_id, count(DISTINCT userid)::BIGINT AS members_with_status, count(*)::BIGINT AS documents,
+         sum(len(tokens))::BIGINT AS tokens
+  FROM d GROUP BY community_id
+)
+SELECT c.community_id, c.size, coalesce(per.members_with_status, 0)::BIGINT AS members_with_status,
+       coalesce(per.documents, 0)::BIGINT AS documents, coalesce(per.tokens, 0)::BIGINT AS tokens
+FROM ({graph_sql.COMMUNITY_MEMBERS_SQL}) c LEFT JOIN per USING (community_id)
+"""
