@@ -104,3 +104,71 @@ SELECT "user".id AS userid, count(*)::BIGINT AS statuses,
        min(created_at) AS first_post, max(created_at) AS last_post
 FROM statuses GROUP BY 1
 """
+
+# Valid status lines of feed_lines with their typed fields, as a CTE named
+# ``parsed``: a JSON object (after trimming white space) that is not a delete
+# notice and has a string text, a created_at in feed format, a user object with
+# an integer id, and a status id (decimal id_str, else integer id).  Fields of
+# the wrong JSON type are null.
+FEED_STATUSES_CTE_SQL = """
+trimmed AS (
+  SELECT file_name, line_no,
+         trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS s
+  FROM feed_lines
+),
+obj AS (
+  SELECT file_name, line_no,
+         CASE WHEN starts_with(s, '{') AND json_valid(s) THEN s::JSON END AS v
+  FROM trimmed
+),
+fields AS (
+  SELECT file_name, line_no, v,
+         CASE WHEN json_type(v, '$.id_str') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(v, '$.id_str'), '[0-9]+')
+              THEN try_cast(json_extract_string(v, '$.id_str') AS BIGINT) END AS id_from_str,
+         CASE WHEN json_type(v, '$.id') IN ('BIGINT', 'UBIGINT')
+              THEN try_cast(json_extract_string(v, '$.id') AS BIGINT) END AS id_from_int,
+         CASE WHEN json_type(v, '$.created_at') = 'VARCHAR'
+              THEN json_extract_string(v, '$.created_at') END AS created_raw,
+         CASE WHEN json_type(v, '$.text') = 'VARCHAR'
+              THEN json_extract_string(v, '$.text') END AS text,
+         CASE WHEN json_type(v, '$.user.id') IN ('BIGINT', 'UBIGINT')
+              THEN try_cast(json_extract_string(v, '$.user.id') AS BIGINT) END AS user_id
+  FROM obj WHERE v IS NOT NULL AND coalesce(json_type(v, '$.delete'), '') <> 'OBJECT'
+),
+parsed AS (
+  SELECT file_name, line_no,
+         coalesce(id_from_str, id_from_int) AS status_id,
+         CASE WHEN regexp_full_match(created_raw,
+                '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) '
+                || '[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \\+0000 [0-9]{4}')
+              THEN try_strptime(substr(created_raw, 5), '%b %d %H:%M:%S +0000 %Y') END AS created_at,
+         CASE WHEN json_type(v, '$.lang') = 'VARCHAR' THEN json_extract_string(v, '$.lang') END AS lang,
+         text,
+         {'id': user_id,
+          'screen_name': CASE WHEN json_type(v, '$.user.screen_name') = 'VARCHAR'
+                              THEN json_extract_string(v, '$.user.screen_name') END,
+          'followers_count': CASE WHEN json_type(v, '$.user.followers_count') IN ('BIGINT', 'UBIGINT')
+                                  THEN try_cast(json_extract_string(v, '$.user.followers_count') AS INTEGER) END,
+          'friends_count': CASE WHEN json_type(v, '$.user.friends_count') IN ('BIGINT', 'UBIGINT')
+                                THEN try_cast(json_extract_string(v, '$.user.friends_count') AS INTEGER) END,
+          'location': CASE WHEN json_type(v, '$.user.location') = 'VARCHAR'
+                           THEN json_extract_string(v, '$.user.location') END,
+          'protected': CASE WHEN json_type(v, '$.user.protected') = 'BOOLEAN'
+                            THEN json_extract_string(v, '$.user.protected') = 'true' END} AS "user",
+         CASE WHEN json_type(v, '$.entities') = 'OBJECT' THEN
+           {'hashtags': CASE WHEN json_type(v, '$.entities.hashtags') = 'ARRAY'
+                             THEN from_json(json_extract(v, '$.entities.hashtags'), '[{"text": "VARCHAR"}]') END,
+            'user_mentions': CASE WHEN json_type(v, '$.entities.user_mentions') = 'ARRAY'
+                                  THEN from_json(json_extract(v, '$.entities.user_mentions'), '[{"id": "BIGINT"}]') END}
+         END AS entities
+  FROM fields
+  WHERE text IS NOT NULL AND user_id IS NOT NULL AND json_type(v, '$.user') = 'OBJECT'
+)
+"""
+
+INGEST_FEED_LINES_SQL = f"""
+WITH {FEED_STATUSES_CTE_SQL}
+SELECT file_name, line_no, status_id, created_at, lang, text, "user", entities
+FROM parsed WHERE status_id IS NOT NULL AND created_at IS NOT NULL
+"""
