@@ -41,9 +41,13 @@ def _is_object(v: Column, path: str) -> Column:
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """All lines with their parse: ``file_name, line_no, kind, reason`` plus status fields.
 
+    ``line`` keeps the raw text of invalid lines only.
+
     ``kind`` is ``status``, ``delete`` or ``invalid``; ``reason`` explains an
     invalid line.  Use :func:`valid_statuses`, :func:`quarantine` and
-    :func:`delete_notices` to split the result.
+    :func:`delete_notices` to split the result, after persisting it: a filter
+    on ``kind`` over an unpersisted parse is pushed below the projection and
+    parses the JSON again.
     """
     trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     v = F.col("_v")
@@ -114,7 +118,13 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
         _typed(v, "$.delete.status.id", _INTEGER_TYPES, "bigint").alias("deleted_status_id"),
         _typed(v, "$.delete.status.user_id", _INTEGER_TYPES, "bigint").alias("deleted_user_id"),
     )
-    return parsed.withColumn("kind", kind).drop("_delete")
+    # Only the quarantine needs the raw text, so valid lines and delete notices
+    # drop it: a persisted parse then holds no second copy of the feed.
+    return (
+        parsed.withColumn("kind", kind)
+        .withColumn("line", F.when(F.col("kind") == "invalid", F.col("line")))
+        .drop("_delete")
+    )
 
 
 def valid_statuses(parsed: DataFrame) -> DataFrame:
