@@ -45,9 +45,8 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
 
     ``kind`` is ``status``, ``delete`` or ``invalid``; ``reason`` explains an
     invalid line.  Use :func:`valid_statuses`, :func:`quarantine` and
-    :func:`delete_notices` to split the result, after persisting it: a filter
-    on ``kind`` over an unpersisted parse is pushed below the projection and
-    parses the JSON again.
+    :func:`delete_notices` to split the result; persist it first when taking
+    more than one part, so the lines are parsed once for all of them.
     """
     trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     v = F.col("_v")
@@ -101,8 +100,11 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("reason").isNull(), "status")
         .otherwise("invalid")
     )
+    # The parsed value comes out of a one-element explode: a filter on ``kind``
+    # cannot be pushed below a generator's output, so the line is parsed once
+    # even when the result is split without being persisted.
     parsed = lines.select(
-        "file_name", "line_no", "line", F.try_parse_json(trimmed).alias("_v")
+        "file_name", "line_no", "line", F.explode(F.array(F.try_parse_json(trimmed))).alias("_v")
     ).select(
         "file_name",
         "line_no",
