@@ -12,6 +12,7 @@ import os
 import re
 import sys
 from array import array
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,26 @@ from flocklens.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Words whose tokens a task remembers before it starts afresh (about 200 MB).
-REMEMBERED_WORDS = 1_000_000
+# Words whose place a worker remembers, and word parts whose tokens it remembers (together about 200 MB).
+REMEMBERED_WORDS, REMEMBERED_PARTS = 250_000, 800_000
 # Rows tokenised at once.
 ROWS = 200
+# Letters and numbers below U+0250, as the Unicode classes L and N have them.
+LATIN = {r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-ɏ", r"\p{N}": "0-9²³¹¼-¾"}
+# How byte-level vocabularies write each byte: visible Latin-1 characters as they are, the others from U+0100 on.
+VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_NAMES = dict(zip(sorted(set(range(256)) - set(VISIBLE)), map(chr, range(256, 512))))
+
+
+class Words(dict):
+    """Place of each word in the encoder's arrays; an unknown one is learned on the spot."""
+
+    def __init__(self, learn):
+        self.learn = learn
+
+    def __missing__(self, word):
+        place = self[word] = self.learn(word)
+        return place
 
 
 class WordEncoder:
@@ -37,45 +54,64 @@ class WordEncoder:
 
     For a tokenizer that drops white space, a text's ids are those of its words
     in order.  Whether that holds is probed; if not, whole texts are encoded.
+    Broadcast to the workers, an encoder lives there as long as they do.
     """
 
     def __init__(self, spec: str, end_id: int):
-        self.tokenizer, self.end_id = Tokenizer.from_str(spec), end_id
-        encode = self.encode = lambda texts: [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        one, two, both, spaced = encode(["a,", "b", "a, b", "\n a, \t b "])
+        self.spec, self.end_id = spec, end_id
+        self.tokenizer = Tokenizer.from_str(spec)
+        one, two, both, spaced = self.encode(["a,", "b", "a, b", "\n a, \t b "])
         self.by_word = one + two == both == spaced
-        self.split = self._ascii_splitter(json.loads(spec))
-        self.forget()
-
-    def _ascii_splitter(self, spec: dict):
-        """The tokenizer's own split pattern for printable ASCII words, if using it gives the same ids."""
-        found = re.search(r'"Regex": ("(?:[^"\\]|\\.)*\\\\p\{L\}(?:[^"\\]|\\.)*")', json.dumps(spec.get("pre_tokenizer")))
-        if not found:
-            return None
-        self.split = re.compile(json.loads(found[1]).replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")).findall
         self.parts = {}
-        probes = ["It's", "I'LL", "x9.5,a", "A--b", "don't.'", "''S", "#1!!a_b", "a'dd", "~"]
-        return self.split if [self._ascii(p) for p in probes] == self.encode(probes) else None
-
-    def _ascii(self, word: str) -> list[int]:
+        found = re.search(r'"Regex": ("(?:[^"\\]|\\.)*\\\\p\{L\}(?:[^"\\]|\\.)*")', json.dumps(json.loads(spec).get("pre_tokenizer")))
+        self.split = None
+        if found:
+            pattern = json.loads(found[1])
+            for name, characters in LATIN.items():
+                pattern = pattern.replace(name, characters)
+            # The tokenizer's own split pattern serves Latin words, if it gives the same ids.
+            self.split = re.compile(pattern).findall
+            probes = ["It's", "I'LL", "x9.5,a", "A--b", "don't.'", "''S", "#1!!a_b", "a'dd", "~", "ÉTÉ,", "straße½²", "«çà»", "×÷", "ǅŁódź"]
+            if [array("I", self._latin(p)).tolist() for p in probes] != self.encode(probes):
+                self.split = None
+        self.words, self.starts, self.ids = Words(self._learn), array("q", [0]), array("I")
+        self.words[None]
+
+    def __reduce__(self):
+        return WordEncoder, (self.spec, self.end_id)
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _latin(self, word: str) -> bytes:
         ids = []
         for part in self.split(word.lower()):
             if (known := self.parts.get(part)) is None:
-                known = self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(part)]
-            ids += known
-        return ids
-
-    def forget(self) -> None:
-        self.words, self.starts, self.ids, self.parts = {None: 0}, array("q", [0, 1]), array("I", [self.end_id]), {}
-
-    def _learn(self, words: set[str]) -> None:
-        plain = [w for w in words if self.split and w.isascii() and w.isprintable() and "<|" not in w]
-        other = list(words.difference(plain))
-        for group, encoded in ((plain, map(self._ascii, plain)), (other, self.encode(other))):
-            for word, ids in zip(group, encoded):
-                self.words[word] = len(self.starts) - 1
-                self.ids.extend(ids)
-                self.starts.append(len(self.ids))
+                if len(self.parts) >= REMEMBERED_PARTS:
+                    self.parts.clear()
+                named = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_NAMES)
+                known = self.parts[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(named)]).tobytes()
+            ids.append(known)
+        return b"".join(ids)
+
+    def _learn(self, word: str | None) -> int:
+        if word is None:
+            self.ids.append(self.end_id)
+        elif self.split and word.isprintable() and max(word.lower()) < "\u0250" and "<|" not in word:
+            self.ids.frombytes(self._latin(word))
+        else:
+            self.ids.extend(self.encode([word])[0])
+        self.starts.append(len(self.ids))
+        return len(self.starts) - 2
+
+    def _forget(self) -> None:
+        """Keeps the half of the words that were met first, the frequent ones among them."""
+        kept = REMEMBERED_WORDS // 2
+        first = list(islice(self.words.items(), kept))
+        self.words = Words(self._learn)
+        self.words.update(first)
+        self.starts = self.starts[: kept + 1]
+        self.ids = self.ids[: self.starts[-1]]
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, sizes)``: the ids of all texts, each followed by the end id, and their number per text."""
@@ -84,25 +120,20 @@ class WordEncoder:
             encoded = [ids + [self.end_id] for ids in self.encode(texts)]
             return np.array([i for ids in encoded for i in ids], dtype="<u4"), np.array([len(ids) for ids in encoded])
         if len(self.words) > REMEMBERED_WORDS:
-            self.forget()
-        split = [t.split() for t in texts]
-        if new := {w for words in split for w in words}.difference(self.words):
-            self._learn(new)
-        place = self.words
-        at = np.array([place[w] for words in split for w in (*words, None)], dtype=np.int64)
-        starts = np.frombuffer(self.starts, dtype=np.int64)
+            self._forget()
+        split = [[*t.split(), None] for t in texts]
+        last = np.cumsum([len(words) for words in split]) - 1
+        at = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=last[-1] + 1)
+        starts = np.array(self.starts)
         sizes = starts[at + 1] - starts[at]
         ends = np.cumsum(sizes)
-        ids = np.frombuffer(self.ids, dtype=np.uint32)[np.repeat(starts[at] - ends + sizes, sizes) + np.arange(ends[-1])]
-        last = np.cumsum([len(words) + 1 for words in split]) - 1
-        result = ids.astype("<u4"), np.diff(ends[last], prepend=0)
-        del starts  # lets the arrays grow again
-        return result
+        ids = np.array(self.ids)[np.repeat(starts[at] - ends + sizes, sizes) + np.arange(ends[-1])]
+        return ids.astype("<u4"), np.diff(ends[last], prepend=0)
 
 
-def _tokenise(spec: str, end_id: int):
+def _tokenise(held):
     def run(batches):
-        encoder, part, before = WordEncoder(spec, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, before = held.value, TaskContext.get().partitionId(), 0
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(first, ROWS)
@@ -131,9 +162,9 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     id are packed like any other.  Other columns are ignored.
     """
     with open(tokenizer, encoding="utf-8") as f:
-        spec = f.read()
+        held = docs.sparkSession.sparkContext.broadcast(WordEncoder(f.read(), end_id))
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    tokens = stored(docs.mapInArrow(_tokenise(spec, end_id), "id long, part long, before long, doc_tokens long, tokens binary"), "packing-tokens")
+    tokens = stored(docs.mapInArrow(_tokenise(held), "id long, part long, before long, doc_tokens long, tokens binary"), "packing-tokens")
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("n"))
     # One row per partition of the input, so a single ordered window is small.
     bases = stored(totals.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("base")), "packing-bases")
