@@ -53,7 +53,7 @@ def fit_classifier(labelled: DataFrame, text_col: str = "text", label_col: str =
         return Pipeline(stages=[
             CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=TERMS, minDF=least, binary=True),
             VectorAssembler(inputCols=["counts", *SHAPES], outputCol="features"),
-            LogisticRegression(regParam=0.002, maxIter=60, standardization=False),
+            LogisticRegression(regParam=0.002, maxIter=25, standardization=False),
         ]).fit(rows)
     finally:
         rows.unpersist()
