@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A piece is an id when it is an optionally signed run of decimal digits that
 # fits in a signed 64-bit integer (the range test is the try_cast below).
-_ID_PATTERN = r"^[+-]?[0-9]+$"
+_ID_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _pieces(s: Column) -> Column:

@@ -17,11 +17,11 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _CREATED_AT_SHAPE = (
     r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
     r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} "
-    r"[0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}$"
+    r"[0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}\z"
 )
 # Spark parses no day names, so the day is checked by the shape above and
 # the rest of the text is parsed.
-_CREATED_AT_PATTERN = "MMM dd HH:mm:ss '+0000' yyyy"
+_CREATED_AT_PATTERN = "MMM dd HH:mm:ss xx yyyy"
 
 
 def _json_type(v: Column, path: str) -> Column:
@@ -38,6 +38,19 @@ def _is_object(v: Column, path: str) -> Column:
     return F.coalesce(_json_type(v, path).startswith("OBJECT"), F.lit(False))
 
 
+def _whole_json(text: Column) -> Column:
+    """The parsed text, or null unless all of it is one JSON value.
+
+    The parser stops after the first value and ignores what follows.  So the
+    text is parsed as the first of two array elements; the second is a hash of
+    the text, which trailing text can't put in its place.
+    """
+    mark = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    alone = F.try_variant_get(pair, "$[1]", "string") == mark
+    return F.when(alone & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """All lines with their parse: ``file_name, line_no, kind, reason`` plus status fields.
 
@@ -48,11 +61,13 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     :func:`delete_notices` to split the result; persist it first when taking
     more than one part, so the lines are parsed once for all of them.
     """
+    # A repeated key is valid JSON; its last value counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     v = F.col("_v")
     id_str = _typed(v, "$.id_str", ["STRING"], "string")
     status_id = F.coalesce(
-        F.when(id_str.rlike("^[0-9]+$"), id_str.try_cast("bigint")),
+        F.when(id_str.rlike(r"^[0-9]+\z"), id_str.try_cast("bigint")),
         _typed(v, "$.id", _INTEGER_TYPES, "bigint"),
     )
     created_raw = _typed(v, "$.created_at", ["STRING"], "string")
@@ -72,11 +87,17 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     )
     hashtags = F.when(
         _json_type(v, "$.entities.hashtags").startswith("ARRAY"),
-        F.try_variant_get(v, "$.entities.hashtags", "array<struct<text:string>>"),
+        F.transform(
+            F.try_variant_get(v, "$.entities.hashtags", "array<variant>"),
+            lambda x: F.struct(_typed(x, "$.text", ["STRING"], "string").alias("text")),
+        ),
     )
     mentions = F.when(
         _json_type(v, "$.entities.user_mentions").startswith("ARRAY"),
-        F.try_variant_get(v, "$.entities.user_mentions", "array<struct<id:bigint>>"),
+        F.transform(
+            F.try_variant_get(v, "$.entities.user_mentions", "array<variant>"),
+            lambda x: F.struct(_typed(x, "$.id", _INTEGER_TYPES, "bigint").alias("id")),
+        ),
     )
     entities = F.when(
         _is_object(v, "$.entities"),
@@ -104,7 +125,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     # cannot be pushed below a generator's output, so the line is parsed once
     # even when the result is split without being persisted.
     parsed = lines.select(
-        "file_name", "line_no", "line", F.explode(F.array(F.try_parse_json(trimmed))).alias("_v")
+        "file_name", "line_no", "line", F.explode(F.array(_whole_json(trimmed))).alias("_v")
     ).select(
         "file_name",
         "line_no",

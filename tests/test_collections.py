@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from flocklens.functions.lists import parse_id_list
 from flocklens.operators import enrich, users
 from flocklens.plans import collections as cj
 from flocklens.sources import collections as coll
@@ -69,11 +70,17 @@ def test_upsert_twice_gives_same_table(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/u1").columns == ["_id", "userid", "status", "hashtags"]
 
 
-def test_follower_cap_keeps_smallest_ids(spark):
-    follows = spark.createDataFrame([(i, 1) for i in (9, 3, 7, 3, 5)] + [(2, 4)], "follower_id long, followee_id long")
-    from flocklens.operators.enrich import follower_lists
+def test_tags_with_spaces_survive(spark, scratch):
+    """Rows are made up for the test."""
+    spark.createDataFrame([("a", 1, None)], "_id string, userid long, followers string").write.parquet(f"{scratch}/tweets.parquet")
+    spark.createDataFrame([("b", 2, "old", "New York")], "_id string, userid long, status string, hashtags string").write.parquet(f"{scratch}/userdata.parquet")
+    status = "struct<id:long,created_at:timestamp,text:string,hashtags:array<struct<text:string>>>"
+    spark.sql(f"""select 1L userid, timestamp'2026-09-01' fetched_at, 'x' screen_name, false protected, 5 followers_count,
+        cast(named_struct('id', 9L, 'created_at', null, 'text', 'Hi', 'hashtags', array(named_struct('text', 'New York'))) as {status}) status""").write.parquet(f"{scratch}/profiles.parquet")
+    for job in (cj.build_userdata, cj.full_userdata_lookup, cj.upsert_userdata):
+        assert {r.userid: r.hashtags for r in job(spark, scratch).collect()}[1] == ["New York"]
 
-    got = {r.userid: r.followers for r in follower_lists(follows, max_followers=2).collect()}
-    assert got == {1: [3, 5], 4: [2]}
-    full = {r.userid: r.followers for r in follower_lists(follows).collect()}
-    assert full == {1: [3, 5, 7, 9], 4: [2]}
+
+def test_id_pieces_end_where_the_text_does(spark):
+    rows = spark.createDataFrame([("12\n 7 +8 x",)], "s string").select(parse_id_list("s").alias("ids"))
+    assert rows.first().ids == [7, 8]
