@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flocklens.llm.shared import small_side, stored
-from flocklens.sources.tables import read_table
+from flocklens.sources.tables import read_table, work_path
 
 # Labelled documents that the classifier is fitted on, at most; chosen by a hash of their id.
 SAMPLE = 20_000
@@ -50,11 +50,15 @@ def fit_classifier(labelled: DataFrame, text_col: str = "text", label_col: str =
         if rows.select("label").distinct().count() < 2:
             return None
         least = min(MIN_DOCUMENTS, max(1, rows.count() // 50))
-        return Pipeline(stages=[
+        model = Pipeline(stages=[
             CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=TERMS, minDF=least, binary=True),
             VectorAssembler(inputCols=["counts", *SHAPES], outputCol="features"),
             LogisticRegression(regParam=0.002, maxIter=25, standardization=False),
         ]).fit(rows)
+        # The fitted object holds on to its training data, which can't be sent to tasks; a loaded one doesn't.
+        path = work_path(labelled.sparkSession, "quality-model")
+        model.save(path)
+        return PipelineModel.load(path)
     finally:
         rows.unpersist()
 
