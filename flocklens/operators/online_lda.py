@@ -1,19 +1,15 @@
-"""Online variational Bayes for LDA on one small group of documents.
+"""One step of online variational Bayes for LDA, over blocks of documents of many groups.
 
 This follows Hoffman, Blei and Bach, "Online Learning for Latent Dirichlet
 Allocation" (NIPS 2010), with the settings of Spark ML's online optimiser:
-symmetric priors 1/k that are not learned, ``tau0 = 1024``, ``kappa = 0.51``,
-a Gamma(100, 1/100) initialisation and a Bernoulli mini-batch per iteration.
-It runs inside a grouped ``applyInPandas`` task on one community's
-count matrix, which the caller keeps below a size limit; larger groups are
-fitted with Spark ML's distributed LDA instead.
+symmetric priors 1/k that are not learned, a Gamma(100, 1/100) initialisation
+and a Bernoulli mini-batch per iteration.  Spark joins blocks with their
+group's topics and adds up what the blocks report.
 """
 
 import numpy as np
 
 GAMMA_SHAPE = 100.0
-TAU0 = 1024.0
-KAPPA = 0.51
 E_STEP_TOLERANCE = 1e-3
 E_STEP_MAX_ITER = 100
 
@@ -33,139 +29,67 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return np.log(y) - 0.5 / y - series - shift
 
 
-def _expected_log(param: np.ndarray) -> np.ndarray:
-    """E[log X] for X ~ Dirichlet(param), one distribution per row."""
-    return digamma(param) - digamma(param.sum(axis=1, keepdims=True))
+def initial_topics(vocab_size: int, k: int, seed: list[int]) -> np.ndarray:
+    """Random term weights (``vocab_size x k``) that a group's topics start from."""
+    return np.random.default_rng(seed).gamma(GAMMA_SHAPE, 1.0 / GAMMA_SHAPE, size=(vocab_size, k))
 
 
-def fit_online_lda(
-    counts: np.ndarray,
-    corpus_size: int,
-    k: int = 10,
-    max_iter: int = 20,
-    subsampling_rate: float = 0.8,
-    seed: int | list[int] = 0,
-) -> np.ndarray:
-    """Topic-term weights (``k x V``, rows sum to one) of a dense count matrix.
+def topic_shares(beta: np.ndarray, counts: np.ndarray, doc: np.ndarray, gamma: np.ndarray) -> np.ndarray:
+    """``exp(E[log theta])`` of each document, from the start values ``gamma`` (documents x k).
 
-    ``counts`` holds the non-empty documents (``D x V``); ``corpus_size`` also
-    counts the empty ones, which only scale the update as in Spark.
+    An entry is one term of one document: ``beta`` has its weight under each
+    topic, ``counts`` how often it occurs, ``doc`` its document, ascending.
+    Documents that have converged are left as they are.
     """
-    rng = np.random.default_rng(seed)
-    n_docs, vocab = counts.shape
-    alpha = 1.0 / k
-    eta = 1.0 / k
-    lam = rng.gamma(GAMMA_SHAPE, 1.0 / GAMMA_SHAPE, size=(k, vocab))
-    batch_size = int(np.ceil(subsampling_rate * corpus_size))
-    for t in range(1, max_iter + 1):
-        rows = np.flatnonzero(rng.random(n_docs) < subsampling_rate)
-        if rows.size == 0 or batch_size == 0:
-            continue
-        c = counts[rows]
-        exp_elog_beta = np.exp(_expected_log(lam))
-        gamma = rng.gamma(GAMMA_SHAPE, 1.0 / GAMMA_SHAPE, size=(rows.size, k))
-        exp_elog_theta = np.exp(_expected_log(gamma))
-        active = np.ones(rows.size, dtype=bool)
-        for _ in range(E_STEP_MAX_ITER):
-            phi_norm = exp_elog_theta @ exp_elog_beta + 1e-100
-            new_gamma = alpha + exp_elog_theta * ((c / phi_norm) @ exp_elog_beta.T)
-            change = np.abs(new_gamma - gamma).mean(axis=1)
-            gamma = np.where(active[:, None], new_gamma, gamma)
-            exp_elog_theta = np.exp(_expected_log(gamma))
-            active &= change > E_STEP_TOLERANCE
-            if not active.any():
-                break
-        phi_norm = exp_elog_theta @ exp_elog_beta + 1e-100
-        sstats = (exp_elog_theta.T @ (c / phi_norm)) * exp_elog_beta
-        rho = (TAU0 + t) ** (-KAPPA)
-        lam = (1.0 - rho) * lam + rho * (eta + (corpus_size / batch_size) * sstats)
-    return lam / lam.sum(axis=1, keepdims=True)
-
-
-def top_terms(topics: np.ndarray, n: int = 5) -> list[tuple[int, int, int, float]]:
-    """``(topic, rank, term_index, weight)`` of the ``n`` heaviest terms per topic."""
+    expected = lambda g: np.exp(digamma(g) - digamma(g.sum(axis=1, keepdims=True)))
+    theta, active = expected(gamma), np.arange(len(gamma))
+    for _ in range(E_STEP_MAX_ITER):
+        now = theta[active]
+        share = counts / (np.einsum("ij,ij->i", now[doc], beta) + 1e-100)
+        starts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
+        new = 1.0 / gamma.shape[1] + now * np.add.reduceat(beta * share[:, None], starts, axis=0)
+        going = np.abs(new - gamma[active]).mean(axis=1) > E_STEP_TOLERANCE
+        gamma[active], theta[active] = new, expected(new)
+        if not going.any():
+            break
+        active, entries = active[going], going[doc]
+        beta, counts, doc = beta[entries], counts[entries], (np.cumsum(going) - 1)[doc[entries]]
+    return theta
+
+
+def block_statistics(blocks: list[tuple], rate: float) -> tuple[np.ndarray, list[int]]:
+    """Expected topic counts of every term of every block (stacked), and documents drawn per block.
+
+    A block is ``(weights, sizes, terms, counts, seed)``: its group's term
+    weights (vocabulary x k), the number of entries of each document, the
+    entries' terms and counts, and the seed of this iteration's draws.
+    """
+    k = blocks[0][0].shape[1]
+    beta, counts, doc, place, gamma, drawn, docs, offset = [], [], [], [], [], [], 0, 0
+    for weights, sizes, terms, n, seed in blocks:
+        rng = np.random.default_rng(seed)
+        picked = rng.random(len(sizes)) < rate
+        entries = np.repeat(picked, sizes)
+        drawn.append(int(picked.sum()))
+        log_beta = digamma(weights) - digamma(weights.sum(axis=0))
+        beta.append(np.exp(log_beta)[terms[entries]])
+        counts.append(n[entries])
+        doc.append(docs + np.repeat(np.arange(drawn[-1]), sizes[picked]))
+        place.append(offset + terms[entries])
+        gamma.append(rng.gamma(GAMMA_SHAPE, 1.0 / GAMMA_SHAPE, size=(drawn[-1], k)))
+        docs, offset = docs + drawn[-1], offset + len(weights)
+    if not docs:
+        return np.zeros((offset, k)), drawn
+    beta, counts, doc, place = (np.concatenate(x) for x in (beta, counts, doc, place))
+    theta = topic_shares(beta, counts, doc, np.concatenate(gamma))[doc]
+    found = theta * beta * (counts / (np.einsum("ij,ij->i", theta, beta) + 1e-100))[:, None]
+    return np.stack([np.bincount(place, found[:, i], offset) for i in range(k)], axis=1), drawn
+
+
+def top_terms(weights: np.ndarray, n: int = 5) -> list[tuple[int, int, int, float]]:
+    """``(topic, rank, term_index, weight)`` of the ``n`` heaviest terms per topic of ``weights`` (vocabulary x k)."""
     out = []
-    n = min(n, topics.shape[1])
-    for topic, row in enumerate(topics):
+    for topic, row in enumerate((weights / weights.sum(axis=0)).T):
         order = np.argsort(-row, kind="stable")[:n]
         out.extend((topic, rank + 1, int(j), float(row[j])) for rank, j in enumerate(order))
     return out
-
-
-def fit_online_lda_batch(
-    groups: list[tuple[np.ndarray, int, object]],
-    k: int = 10,
-    max_iter: int = 20,
-    subsampling_rate: float = 0.8,
-) -> list[np.ndarray]:
-    """Fit many small groups at once; same result as :func:`fit_online_lda` per group.
-
-    ``groups`` holds ``(counts, corpus_size, seed)`` per group.  Every group
-    keeps its own random stream, drawn in the same order as the single fit,
-    so the numbers agree; the groups only share the vectorised arithmetic.
-    Vocabularies are padded to the largest in the batch and masked.
-    """
-    n = len(groups)
-    if n == 0:
-        return []
-    vmax = max(c.shape[1] for c, _, _ in groups)
-    rngs = [np.random.default_rng(seed) for _, _, seed in groups]
-    mask = np.zeros((n, 1, vmax))
-    lam = np.ones((n, k, vmax))
-    for g, (c, _, _) in enumerate(groups):
-        v = c.shape[1]
-        mask[g, 0, :v] = 1.0
-        lam[g, :, :v] = rngs[g].gamma(GAMMA_SHAPE, 1.0 / GAMMA_SHAPE, size=(k, v))
-    alpha = 1.0 / k
-    eta = 1.0 / k
-    corpus = np.array([float(cs) for _, cs, _ in groups])
-    batch = np.ceil(subsampling_rate * corpus)
-    for t in range(1, max_iter + 1):
-        picked, owners, gammas = [], [], []
-        for g, (c, _, _) in enumerate(groups):
-            rows = np.flatnonzero(rngs[g].random(c.shape[0]) < subsampling_rate)
-            if rows.size == 0 or batch[g] == 0:
-                continue
-            part = np.zeros((rows.size, vmax))
-            part[:, : c.shape[1]] = c[rows]
-            picked.append(part)
-            owners.append(np.full(rows.size, g))
-            gammas.append(rngs[g].gamma(GAMMA_SHAPE, 1.0 / GAMMA_SHAPE, size=(rows.size, k)))
-        if not picked:
-            continue
-        cts = np.concatenate(picked)
-        owner = np.concatenate(owners)
-        gamma = np.concatenate(gammas)
-        lam_sum = (lam * mask).sum(axis=2, keepdims=True)
-        exp_elog_beta = np.exp(digamma(lam) - digamma(lam_sum)) * mask
-        beta_d = exp_elog_beta[owner]
-        exp_elog_theta = np.exp(_expected_log(gamma))
-        active = np.arange(len(owner))
-        for _ in range(E_STEP_MAX_ITER):
-            # Converged documents keep their values, so only active ones are updated.
-            theta_a = exp_elog_theta[active]
-            beta_a = beta_d[active]
-            phi_norm = np.matmul(theta_a[:, None, :], beta_a)[:, 0, :] + 1e-100
-            new_gamma = alpha + theta_a * np.matmul(beta_a, (cts[active] / phi_norm)[:, :, None])[:, :, 0]
-            change = np.abs(new_gamma - gamma[active]).mean(axis=1)
-            gamma[active] = new_gamma
-            exp_elog_theta[active] = np.exp(_expected_log(new_gamma))
-            active = active[change > E_STEP_TOLERANCE]
-            if active.size == 0:
-                break
-        phi_norm = np.matmul(exp_elog_theta[:, None, :], beta_d)[:, 0, :] + 1e-100
-        ratio = cts / phi_norm
-        # Documents are grouped by owner, so per-group sums are segment sums.
-        starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-        updated = owner[starts]
-        per_doc = exp_elog_theta[:, :, None] * ratio[:, None, :]
-        sstats = np.add.reduceat(per_doc, starts, axis=0) * exp_elog_beta[updated]
-        rho = (TAU0 + t) ** (-KAPPA)
-        scale = (corpus[updated] / batch[updated])[:, None, None]
-        lam[updated] = (1.0 - rho) * lam[updated] + rho * (eta + scale * sstats)
-    out = []
-    for g, (c, _, _) in enumerate(groups):
-        v = c.shape[1]
-        topics = lam[g, :, :v]
-        out.append(topics / topics.sum(axis=1, keepdims=True))
-    return out

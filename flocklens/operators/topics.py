@@ -4,11 +4,10 @@ Settings: ten topics, twenty iterations of online
 variational Bayes with mini-batch fraction 0.8 and symmetric priors 1/k
 that are not learned; five terms describe each topic.
 
-The corpus model is Spark ML's distributed ``LDA``.  Per-community models
-are fitted in one grouped job: Spark does the cleaning, vocabularies and
-counting for all communities at once, then each community's count matrix
-is fitted inside its ``applyInPandas`` task.  A community whose matrix is
-too big for one task is fitted with Spark ML's ``LDA`` on its own.
+The corpus model is Spark ML's distributed ``LDA``.  Spark ML has no grouped
+fit, so the per-community models share their iterations in DataFrame jobs: the
+documents of all communities lie in blocks over the cluster, and each iteration
+sums up per community what its blocks report.
 """
 
 import sys
@@ -22,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flocklens.operators import online_lda
-from flocklens.operators.online_lda import fit_online_lda, top_terms
+from flocklens.sources.tables import stored
 
-# The grouped fit runs in Python tasks; ship this code with the task rather
+# The per-community fit runs in Python tasks; ship this code with the task rather
 # than requiring the package to be installed on every executor.
 cloudpickle.register_pickle_by_value(online_lda)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,10 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NUM_TOPICS = 10
 MAX_ITER = 20
 SUBSAMPLING_RATE = 0.8
+LEARNING_OFFSET, LEARNING_DECAY = 1024.0, 0.51
 TERMS_PER_TOPIC = 5
 DEFAULT_SEED = 20_240_601
-# Largest documents x vocabulary matrix fitted inside one task (8 bytes a cell).
-MAX_GROUP_CELLS = 20_000_000
 
 
 def _spark_lda(seed: int) -> LDA:
@@ -44,8 +42,8 @@ def _spark_lda(seed: int) -> LDA:
         maxIter=MAX_ITER,
         optimizer="online",
         subsamplingRate=SUBSAMPLING_RATE,
-        learningOffset=1024.0,
-        learningDecay=0.51,
+        learningOffset=LEARNING_OFFSET,
+        learningDecay=LEARNING_DECAY,
         optimizeDocConcentration=False,
         seed=seed,
         featuresCol="features",
@@ -64,19 +62,19 @@ def fit_corpus_topics(
     ``tokens`` has ``doc_col`` and ``tokens``; documents without vocabulary
     terms still count in the corpus.  The vocabulary (at most its ``size``
     rows) is needed as a list by the vectoriser.  Documents are placed by
-    their id into a fixed number of partitions and sorted, so a seeded fit
-    repeats.
+    their id into partitions sized from the data (or ``num_partitions``) and
+    sorted, so a seeded fit repeats.
     """
     spark = tokens.sparkSession
     terms = [r.term for r in vocabulary.orderBy("term_index").select("term").collect()]
     if not terms:
         return spark.createDataFrame([], "topic int, rank int, term string, weight double")
-    n = num_partitions or spark.sparkContext.defaultParallelism
+    place = [doc_col] if num_partitions is None else [num_partitions, doc_col]
     vectors = (
         CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
         .transform(tokens.select(doc_col, "tokens"))
         .select(doc_col, "features")
-        .repartition(n, doc_col)
+        .repartition(*place)
         .sortWithinPartitions(doc_col)
         .persist()
     )
@@ -96,69 +94,96 @@ def fit_corpus_topics(
     )
 
 
-_GROUP_OUT = "community_id long, topic int, rank int, term_index int, weight double"
-# Communities of at most this many documents x terms share one vectorised fit.
-BATCH_GROUP_CELLS = 200_000
-# Budget of documents x topics x terms held by one vectorised fit.
-CHUNK_CELLS = 4_000_000
-# Target number of count rows handed to one grouped task.
-ROWS_PER_BUCKET = 5_000_000
-
-
-def _group_matrix(g: pd.DataFrame) -> np.ndarray:
-    docs, doc_keys = pd.factorize(g["doc"], sort=True)
-    mat = np.zeros((len(doc_keys), int(g["vocab_size"].iloc[0])), dtype=np.float64)
-    np.add.at(mat, (docs, g["term_index"].to_numpy()), g["count"].to_numpy(dtype=np.float64))
-    return mat
-
-
-def _chunks(items: list, k: int):
-    """Split groups (sorted by vocabulary size) into vectorised fits of bounded size."""
-    chunk, docs, vmin = [], 0, None
-    for item in items:
-        d, v = item[1].shape
-        vmin = v if vmin is None else vmin
-        if chunk and ((docs + d) * v * k > CHUNK_CELLS or v > 2 * vmin + 32):
-            yield chunk
-            chunk, docs, vmin = [], 0, v
-        chunk.append(item)
-        docs += d
-    if chunk:
-        yield chunk
-
-
-def _fit_bucket(seed: int):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows, batched = [], []
-        for cid, g in pdf.groupby("community_id", sort=True):
-            cid = int(cid)
-            mat = _group_matrix(g)
-            corpus = int(g["n_docs"].iloc[0])
-            if mat.size <= BATCH_GROUP_CELLS:
-                batched.append((cid, mat, corpus))
-            else:
-                topics = fit_online_lda(mat, corpus, NUM_TOPICS, MAX_ITER, SUBSAMPLING_RATE, [seed, cid % 2**64])
-                rows.extend((cid, *r) for r in top_terms(topics, TERMS_PER_TOPIC))
-        batched.sort(key=lambda x: (x[1].shape[1], x[0]))
-        for chunk in _chunks(batched, NUM_TOPICS):
-            fits = online_lda.fit_online_lda_batch(
-                [(mat, corpus, [seed, cid % 2**64]) for cid, mat, corpus in chunk],
-                NUM_TOPICS, MAX_ITER, SUBSAMPLING_RATE,
-            )
-            for (cid, _, _), topics in zip(chunk, fits):
-                rows.extend((cid, *r) for r in top_terms(topics, TERMS_PER_TOPIC))
-        return pd.DataFrame(rows, columns=["community_id", "topic", "rank", "term_index", "weight"])
+# Count rows in one block of a community's documents, and in one partition of blocks.
+BLOCK_ROWS, PARTITION_ROWS = 50_000, 2_000_000
 
-    return fit
 
+def _document_blocks(counts: DataFrame, vocabularies: DataFrame, doc_counts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Blocks of documents, ``(community_id, blocks)``, and the number of partitions that the blocks need.
 
-def fit_group_topics(
-    counts: DataFrame,
-    vocabularies: DataFrame,
-    doc_counts: DataFrame,
-    seed: int = DEFAULT_SEED,
-    max_group_cells: int | None = None,
-) -> DataFrame:
+    A community has as many blocks as its size asks for, so a giant one is
+    spread over many tasks.
+    """
+    spark = counts.sparkSession
+    sizes = stored(
+        counts.groupBy("community_id").agg(F.count(F.lit(1)).alias("rows"))
+        .join(vocabularies.groupBy("community_id").agg(F.count(F.lit(1)).alias("vocab_size")), "community_id")
+        .join(doc_counts, "community_id")
+        .withColumn("blocks", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")),
+        "topic-sizes",
+    )
+    total = sizes.agg(F.sum("rows")).first()[0] or 0
+    n = max(spark.sparkContext.defaultParallelism, -(-total // PARTITION_ROWS))
+    own = ["community_id", "block", "blocks", "vocab_size", "n_docs"]
+    docs = (
+        counts.join(sizes, "community_id")
+        .withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+        .groupBy(*own, "doc").agg(F.sort_array(F.collect_list(F.struct("term_index", "count"))).alias("e"))
+    )
+    blocks = (
+        docs.groupBy(*own).agg(F.sort_array(F.collect_list(F.struct("doc", "e"))).alias("d"))
+        .select(
+            *own, F.transform("d", lambda d: F.size(d["e"])).alias("sizes"),
+            F.flatten(F.transform("d", lambda d: d["e"]["term_index"])).alias("terms"),
+            F.flatten(F.transform("d", lambda d: d["e"]["count"])).alias("counts"),
+        )
+        # A fixed partitioning that every iteration's join can use as it is.
+        .repartition(n, "community_id", "block")
+    )
+    return blocks, sizes.select("community_id", "blocks"), n
+
+
+def _iteration(step: int, seed: int):
+    """Per block: its community's term weights ``l``, and what its mini-batch adds to them, ``s``."""
+    def run(batches):
+        for pdf in batches:
+            part, held = [], 0
+            for r in pdf.itertuples(index=False):
+                part.append(r)
+                held += len(r.terms) + r.vocab_size
+                if held > BLOCK_ROWS:
+                    yield report(part)
+                    part, held = [], 0
+            if part:
+                yield report(part)
+
+    def report(rows: list) -> pd.DataFrame:
+        own = [[seed, r.community_id % 2**64] for r in rows]
+        weights = [
+            online_lda.initial_topics(r.vocab_size, NUM_TOPICS, o) if r.weights is None else np.asarray(r.weights).reshape(-1, NUM_TOPICS)
+            for r, o in zip(rows, own)
+        ]
+        found, drawn = online_lda.block_statistics(
+            [(w, np.asarray(r.sizes), np.asarray(r.terms), np.asarray(r.counts), [*o, step, r.block]) for r, w, o in zip(rows, weights, own)],
+            SUBSAMPLING_RATE,
+        )
+        lengths = [len(w) for w in weights]
+        # The mini-batch stands for the whole community.
+        scale = np.repeat([r.n_docs / np.ceil(SUBSAMPLING_RATE * r.n_docs) for r in rows], lengths)
+        each = lambda values: np.repeat(np.array(values, dtype=np.int64), lengths)
+        return pd.DataFrame({
+            "community_id": each([r.community_id for r in rows]), "blocks": each([r.blocks for r in rows]),
+            "term_index": np.concatenate([np.arange(n) for n in lengths]), "drawn": each(drawn),
+            **{f"l{i}": c for i, c in enumerate(np.concatenate(weights).T)},
+            **{f"s{i}": c for i, c in enumerate((found * scale[:, None]).T)},
+        })
+
+    return run
+
+
+_REPORT = "community_id long, blocks int, term_index int, drawn long, " + ", ".join(f"{c}{i} double" for c in "ls" for i in range(NUM_TOPICS))
+
+
+def _describe(batches):
+    for pdf in batches:
+        rows = [
+            (cid, *t) for cid, w in zip(pdf["community_id"], pdf["weights"])
+            for t in online_lda.top_terms(np.asarray(w).reshape(-1, NUM_TOPICS), TERMS_PER_TOPIC)
+        ]
+        yield pd.DataFrame(rows, columns=["community_id", "topic", "rank", "term_index", "weight"])
+
+
+def fit_group_topics(counts: DataFrame, vocabularies: DataFrame, doc_counts: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(community_id, topic, rank, term, weight)``: one model per community.
 
     ``counts`` is ``(community_id, doc, term_index, count)`` over each
@@ -167,67 +192,38 @@ def fit_group_topics(
     ``(community_id, n_docs)`` counting every document, empty ones too.
     A community without any counted term gives no rows.
 
-    Communities are hashed into buckets sized from their total count rows;
-    each bucket is one ``applyInPandas`` task that fits its small
-    communities together in vectorised chunks.  A community above
-    ``max_group_cells`` documents x terms is fitted with Spark ML instead.
+    All communities, whatever their size, go through the same iterations
+    together.  Each iteration sends the communities' term weights (bounded by
+    the vocabulary size) to their blocks of documents and adds up the blocks'
+    reports per term; the documents themselves stay where they are.
     """
-    limit = MAX_GROUP_CELLS if max_group_cells is None else max_group_cells
-    sizes = (
-        vocabularies.groupBy("community_id").agg(F.count(F.lit(1)).alias("vocab_size"))
-        .join(doc_counts, "community_id")
-    )
-    nonempty = counts.groupBy("community_id").agg(
-        F.count_distinct("doc").alias("_docs"), F.count(F.lit(1)).alias("_rows")
-    )
-    sizes = sizes.join(nonempty, "community_id").withColumn(
-        "_large", F.col("_docs") * F.col("vocab_size") > limit
-    ).persist()
-    small = sizes.where(~F.col("_large"))
-    total_rows = small.agg(F.sum("_rows")).first()[0] or 0
-    spark = counts.sparkSession
-    n_buckets = max(2 * spark.sparkContext.defaultParallelism, -(-int(total_rows) // ROWS_PER_BUCKET))
-    fitted = (
-        counts.join(small.select("community_id", "vocab_size", "n_docs"), "community_id")
-        .withColumn("_bucket", F.pmod(F.xxhash64("community_id"), F.lit(n_buckets)))
-        # An explicit partition count keeps one task per bucket: adaptive
-        # execution would otherwise merge the small shuffle into one task.
-        .repartition(n_buckets, "_bucket")
-        .groupBy("_bucket")
-        .applyInPandas(_fit_bucket(seed), _GROUP_OUT)
-    )
-    large_ids = [r.community_id for r in sizes.where(F.col("_large")).select("community_id").collect()]
-    for cid in large_ids:
-        fitted = fitted.unionByName(_fit_large_group(counts, vocabularies, doc_counts, cid, seed))
-    sizes.unpersist()
-    return fitted.join(vocabularies.select("community_id", "term_index", "term"), ["community_id", "term_index"]).select(
+    blocks, weights, n = _document_blocks(counts, vocabularies, doc_counts)
+    blocks = blocks.persist()
+    weights = weights.withColumn("weights", F.lit(None).cast("array<double>"))
+    try:
+        for step in range(1, MAX_ITER + 1):
+            rate = (LEARNING_OFFSET + step) ** -LEARNING_DECAY
+            sent = weights.select("community_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "weights")
+            reports = blocks.join(sent, ["community_id", "block"]).mapInPandas(_iteration(step, seed), _REPORT)
+            updated = [
+                F.when(F.sum("drawn") > 0, (1 - rate) * F.max(f"l{i}") + rate * (1 / NUM_TOPICS + F.sum(f"s{i}"))).otherwise(F.max(f"l{i}"))
+                for i in range(NUM_TOPICS)
+            ]
+            terms = reports.groupBy("community_id", "blocks", "term_index").agg(F.array(*updated).alias("w"))
+            weights = stored(
+                terms.groupBy("community_id", "blocks")
+                .agg(F.sort_array(F.collect_list(F.struct("term_index", "w"))).alias("t"))
+                .select("community_id", "blocks", F.flatten(F.col("t.w")).alias("weights")),
+                f"topic-weights-{step}",
+            )
+    finally:
+        blocks.unpersist()
+    described = weights.mapInPandas(_describe, "community_id long, topic int, rank int, term_index int, weight double")
+    return described.join(vocabularies.select("community_id", "term_index", "term"), ["community_id", "term_index"]).select(
         "community_id", "topic", "rank", "term", "weight"
     )
 
 
-def _fit_large_group(counts: DataFrame, vocabularies: DataFrame, doc_counts: DataFrame, cid: int, seed: int) -> DataFrame:
-    """One community too large for a task: Spark ML LDA over its documents."""
-    one = F.col("community_id") == F.lit(cid)
-    vocab = vocabularies.where(one).select("term_index", "term")
-    # Rebuild token lists over the community's vocabulary; documents with no
-    # vocabulary term are added back as empty lists so they count.
-    docs = counts.where(one).join(vocab, "term_index").select(
-        "doc", F.explode(F.array_repeat("term", F.col("count").cast("int"))).alias("t")
-    ).groupBy("doc").agg(F.collect_list("t").alias("tokens"))
-    n_docs = doc_counts.where(one).first()["n_docs"]
-    n_empty = int(n_docs) - docs.count()
-    if n_empty > 0:
-        empties = docs.sparkSession.range(n_empty).select(
-            F.concat(F.lit("~empty-"), F.col("id").cast("string")).alias("doc"),
-            F.array().cast("array<string>").alias("tokens"),
-        )
-        docs = docs.unionByName(empties)
-    topics = fit_corpus_topics(docs, vocab, doc_col="doc", seed=seed ^ (cid & 0x7FFFFFFF))
-    return topics.join(vocab, "term").select(
-        F.lit(cid).cast("long").alias("community_id"), "topic", "rank", "term_index", "weight"
-    )
-
-
 def flatten_topic_terms(members: DataFrame, topics: DataFrame) -> DataFrame:
     """``(community_id, size, members, terms)``: topic words in topic then rank order.
 

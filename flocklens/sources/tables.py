@@ -70,3 +70,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/flocklens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the checkpoint root and read back.
+
+    It cuts the lineage, so a lost executor costs a re-read.  A join whose other
+    side is shuffled too can then split hot keys at run time, which Spark does
+    not do where a side comes straight from an aggregation on the join key.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

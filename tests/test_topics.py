@@ -1,8 +1,6 @@
 """LDA topics: planted topics are recovered; output shape and laws hold."""
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from flocklens.operators import online_lda, topics, vocabulary
 from flocklens.plans import graph as gj
@@ -15,23 +13,50 @@ def test_digamma_matches_known_values():
     assert np.allclose(online_lda.digamma(x), want, atol=1e-9)
 
 
-def _planted_counts(rng, docs=60, words=20):
-    """Made-up corpus: half the documents use words 0-9, half words 10-19."""
-    counts = np.zeros((docs, words))
+def _planted(rng, community, docs, words=20):
+    """Made-up counts: half of a community's documents use words 0-9, half words 10-19."""
+    rows = []
     for d in range(docs):
         lo = 0 if d % 2 == 0 else words // 2
-        for w in rng.integers(lo, lo + words // 2, size=30):
-            counts[d, w] += 1
-    return counts
-
-
-def test_online_lda_recovers_planted_topics():
-    counts = _planted_counts(np.random.default_rng(3))
-    topics_ = online_lda.fit_online_lda(counts, corpus_size=60, k=2, max_iter=50, seed=7)
-    assert np.allclose(topics_.sum(axis=1), 1.0)
-    tops = [set(np.argsort(-row)[:5]) for row in topics_]
-    halves = [set(range(10)), set(range(10, 20))]
-    assert any(t <= halves[0] for t in tops) and any(t <= halves[1] for t in tops)
+        terms, n = np.unique(rng.integers(lo, lo + words // 2, size=30), return_counts=True)
+        rows += [(community, f"d{d:05d}", int(t), int(c)) for t, c in zip(terms, n)]
+    return rows
+
+
+def test_one_giant_community_among_small_ones(spark, monkeypatch):
+    """Every community gets ten topics, and planted word groups stay apart, also where documents fill many blocks."""
+    monkeypatch.setattr(topics, "BLOCK_ROWS", 500)
+    rng = np.random.default_rng(3)
+    docs = {-7: 2000, **{c: 3 + c % 5 for c in range(40)}}
+    counts = spark.createDataFrame(
+        [r for c, n in docs.items() for r in _planted(rng, c, n)], "community_id long, doc string, term_index int, count long"
+    )
+    vocab = spark.createDataFrame([(c, t, f"{'ab'[t // 10]}{t}") for c in docs for t in range(20)], "community_id long, term_index int, term string")
+    doc_counts = spark.createDataFrame([(c, n + 1) for c, n in docs.items()], "community_id long, n_docs long")
+    blocks, _, _ = topics._document_blocks(counts, vocab, doc_counts)
+    assert blocks.where("community_id = -7").count() > 20
+    tops = {}
+    for r in topics.fit_group_topics(counts, vocab, doc_counts, seed=7).collect():
+        tops.setdefault(r.community_id, {}).setdefault(r.topic, []).append(r.term[0])
+    assert set(tops) == set(docs) and all(len(t) == 10 for t in tops.values())
+    pure = {t[0] for t in tops[-7].values() if len(set(t)) == 1}
+    assert pure == {"a", "b"}
+
+
+def test_blocks_fitted_together_equal_blocks_fitted_alone():
+    rng = np.random.default_rng(0)
+    blocks = []
+    for g in range(12):
+        v, sizes = int(rng.integers(3, 60)), rng.integers(1, 4, size=int(rng.integers(1, 20)))
+        terms = np.concatenate([rng.choice(v, n, replace=False) for n in sizes])
+        blocks.append((online_lda.initial_topics(v, 10, [3, g]), sizes, terms, rng.integers(1, 5, len(terms)), [3, g, 1]))
+    together, drawn = online_lda.block_statistics(blocks, 0.8)
+    alone = [online_lda.block_statistics([b], 0.8) for b in blocks]
+    assert np.allclose(together, np.concatenate([a[0] for a in alone]), atol=1e-12)
+    assert drawn == [a[1][0] for a in alone]
+    # A topic count is made of the words of the documents drawn, no more.
+    everything, _ = online_lda.block_statistics(blocks, 1.1)
+    assert np.isclose(everything.sum(), sum(b[3].sum() for b in blocks))
 
 
 def test_spark_corpus_topics_recover_planted_topics(spark):
@@ -77,17 +102,10 @@ def test_corpus_topics_shape_and_seed(spark, sf001):
     assert sorted((r.topic, r.rank, r.term) for r in a) == sorted((r.topic, r.rank, r.term) for r in b)
 
 
-@pytest.mark.parametrize("cells", [topics.MAX_GROUP_CELLS, 0])
-def test_community_topic_terms_use_own_vocabulary(spark, sf001, cells, monkeypatch):
-    monkeypatch.setattr(topics, "MAX_GROUP_CELLS", cells)
+def test_community_topic_terms_use_own_vocabulary(spark, sf001):
     counts, vocab, doc_counts = tj._community_documents(spark, sf001)
     vectors = vocabulary.count_vectors(counts, vocab, ["community_id", "doc"], group=["community_id"])
-    if cells == 0:
-        # Route two communities through the distributed fit.
-        some = [r.community_id for r in vocab.select("community_id").distinct().orderBy("community_id").limit(2).collect()]
-        keep = F.col("community_id").isin(some)
-        vectors, vocab, doc_counts = vectors.where(keep), vocab.where(keep), doc_counts.where(keep)
-    fitted = topics.fit_group_topics(vectors, vocab, doc_counts, max_group_cells=cells).collect()
+    fitted = topics.fit_group_topics(vectors, vocab, doc_counts).collect()
     vocab_by_c = {}
     for r in vocab.collect():
         vocab_by_c.setdefault(r.community_id, set()).add(r.term)
@@ -107,25 +125,3 @@ def test_community_topics_keep_every_community(spark, sf001):
     assert {r.community_id: (r.size, list(r.members)) for r in result} == members
     assert all(len(r.terms) <= 50 for r in result)
     assert any(r.terms == [] for r in result)
-
-
-def test_batched_fit_equals_single_fits():
-    rng = np.random.default_rng(0)
-    groups = []
-    for g in range(12):
-        d, v = int(rng.integers(2, 20)), int(rng.integers(3, 60))
-        c = rng.poisson(0.4, size=(d, v)).astype(float)
-        c = c[c.sum(axis=1) > 0]
-        groups.append((c, d + 1, [3, g]))
-    single = [online_lda.fit_online_lda(c, n, seed=s) for c, n, s in groups]
-    batch = online_lda.fit_online_lda_batch(groups)
-    assert all(np.allclose(a, b, atol=1e-12) for a, b in zip(single, batch))
-
-
-def test_grouped_fit_without_batching(spark, sf001, monkeypatch):
-    monkeypatch.setattr(topics, "BATCH_GROUP_CELLS", 0)
-    rows = tj.community_topic_terms(spark, sf001).collect()
-    per_c = {}
-    for r in rows:
-        per_c.setdefault(r.community_id, set()).add(r.topic)
-    assert per_c and all(t == set(range(10)) for t in per_c.values())
