@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flocklens.functions import normalize_status, parse_tag_list, remove_stopwords, strip_header, tokenize
+from flocklens.sources.tables import stored
 
 
 def community_sizes(labels: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def community_sizes(labels: DataFrame) -> DataFrame:
 
 def community_membership(labels: DataFrame, min_size: int = 2) -> DataFrame:
     """Long form ``(community_id, userid)`` of communities with at least ``min_size`` members."""
-    big = community_sizes(labels).where(F.col("size") >= min_size).select("community_id")
+    big = stored(community_sizes(labels).where(F.col("size") >= min_size).select("community_id"), "communities")
     return labels.join(big, "community_id", "left_semi").select("community_id", "userid")
 
 

@@ -16,19 +16,19 @@ Scale notes:
 * The threshold test is exact: for ``epsilon = p/q`` an edge is kept when
   ``common^2 * q^2 >= p^2 * size_u * size_v`` in ``decimal(38,0)``.
 * Connected components use alternating large-star / small-star rounds
-  (Kiveris et al., SoCC 2014), O(log^2 n) rounds, with a reliable
-  checkpoint each round so lineage stays short and a lost executor only
-  costs the current round.
+  (Kiveris et al., SoCC 2014), O(log^2 n) rounds.  Every step is written
+  to the shared folder, so a lost executor only costs the current step.
+* What is aggregated per vertex is written before it is joined, so that
+  adaptive execution can split the rows of a hub over many tasks.
 """
 
-import uuid
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flocklens.functions import parse_id_list
-from flocklens.sources.tables import checkpoint_root
+from flocklens.sources.tables import stored
 
 DEFAULT_EPSILON = 0.5
 MAX_COMPONENT_ROUNDS = 200
@@ -105,22 +105,18 @@ def degrees(undirected: DataFrame) -> DataFrame:
     )
 
 
-def _with_degrees(undirected: DataFrame) -> DataFrame:
-    """Edges with both ends' degrees, written once to the checkpoint folder.
-
-    Every later step reads this table two or three times; materialising it
-    once keeps the upstream parsing and de-duplication from being redone
-    for each reader and cuts the lineage.
-    """
-    checkpoint_root(undirected.sparkSession)
-    deg = degrees(undirected)
+def _join_degrees(undirected: DataFrame, deg: DataFrame) -> DataFrame:
     return (
         undirected.join(deg.select(F.col("id").alias("u"), F.col("deg").alias("deg_u")), "u")
         .join(deg.select(F.col("id").alias("v"), F.col("deg").alias("deg_v")), "v")
-        .checkpoint()
     )
 
 
+def _with_degrees(undirected: DataFrame) -> DataFrame:
+    """Edges with both ends' degrees, written once, since every later step reads them two or three times."""
+    return stored(_join_degrees(undirected, stored(degrees(undirected), "degrees")), "edges-with-degrees")
+
+
 def edge_triangles(with_deg: DataFrame) -> DataFrame:
     """``(u, v, triangles)`` for every edge lying in at least one triangle."""
     u_first = (F.col("deg_u") < F.col("deg_v")) | (
@@ -130,7 +126,7 @@ def edge_triangles(with_deg: DataFrame) -> DataFrame:
         F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("a"),
         F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("b"),
     )
-    out = oriented.groupBy("a").agg(F.collect_list("b").alias("out"))
+    out = stored(oriented.groupBy("a").agg(F.collect_list("b").alias("out")), "out-lists")
     out_a = out.select(F.col("a"), F.col("out").alias("out_a"))
     out_b = out.select(F.col("a").alias("b"), F.col("out").alias("out_b"))
     # Each triangle a < b < c (in degree order) is found once, on edge (a, b).
@@ -173,8 +169,14 @@ def structural_similarity(undirected: DataFrame, closed: bool = True) -> DataFra
 
 
 def epsilon_fraction(epsilon: float) -> Fraction:
-    """``epsilon`` as ``p/q`` in lowest terms (0.5 -> 1/2, 0.1 -> 1/10)."""
-    frac = Fraction(epsilon).limit_denominator(1_000_000)
+    """``epsilon`` as ``p/q`` in lowest terms (0.5 -> 1/2, 0.1 -> 1/10).
+
+    The exact comparison has room for a ``q`` of up to a million: six decimals,
+    or a ``Fraction`` such as 1/3.  Other values are refused, not rounded.
+    """
+    frac = Fraction(str(epsilon))
+    if frac.denominator > 1_000_000:
+        raise ValueError(f"epsilon needs at most six decimals, or a Fraction with a denominator of at most a million, got {epsilon}")
     if frac < 0 or frac > 1:
         raise ValueError(f"epsilon must lie in [0, 1], got {epsilon}")
     return frac
@@ -196,45 +198,19 @@ def prune_edges(similarity: DataFrame, epsilon: float = DEFAULT_EPSILON) -> Data
 
 # -- connected components -----------------------------------------------------
 
-def _star_round(e: DataFrame, keys: list[str], multi: Observation, chained: Observation) -> DataFrame:
-    """One large-star step then one small-star step on pointers ``x -> y`` (``x > y``).
-
-    The large-star step also measures its input: ``multi`` counts vertices
-    with more than one pointer and ``chained`` counts pointers to a vertex
-    that itself points further.  Both are zero exactly when the input is
-    already a forest of stars, i.e. the labelling has converged; the counts
-    come from aggregates the step computes anyway.
-    """
-    # Large star: every larger neighbour of n is re-linked to min(n, N(n)).
-    # Repeated pairs it creates are few (at most a vertex's out-degree) and the
-    # distinct at the end of the round removes them, so no shuffle is spent here.
-    mins = (
-        e.groupBy(*keys, "x")
-        .agg(F.min("y").alias("m"), F.count(F.lit(1)).alias("c"))
-        .observe(multi, F.count_if(F.col("c") > 1).alias("n"))
-        .drop("c")
-    )
-    # ``ch`` marks a pointer whose target points further; it rides along to a
-    # point of the plan that is evaluated once, where it is counted.
-    large = e.join(mins.withColumnRenamed("x", "y"), [*keys, "y"], "left").select(
-        *keys, "x", F.coalesce("m", "y").alias("y"), F.col("m").isNotNull().alias("ch")
+def _linked_to_smallest(e: DataFrame, smallest: DataFrame, keys: list[str]) -> DataFrame:
+    """Large star: every pointer ``x -> y`` goes on to ``y``'s smallest neighbour, if ``y`` has a smaller one (``further``)."""
+    return e.join(smallest.select(*keys, F.col("x").alias("y"), "m"), [*keys, "y"], "left").select(
+        *keys, "x", F.coalesce("m", "y").alias("y"), F.col("m").isNotNull().alias("further")
     )
-    # Small star: n and its smaller neighbours are linked to the smallest of them.
-    mins = large.groupBy(*keys, "x").agg(F.min("y").alias("m"))
-    small = (
-        large.join(mins, [*keys, "x"])
-        .observe(chained, F.count_if(F.col("ch")).alias("n"))
-        .select(
-            *keys,
-            F.explode(
-                F.array(
-                    F.struct(F.col("x").alias("x"), F.col("m").alias("y")),
-                    F.struct(F.col("y").alias("x"), F.col("m").alias("y")),
-                )
-            ).alias("p"),
-        )
-    )
-    return small.select(*keys, "p.x", "p.y").where(F.col("x") != F.col("y")).distinct()
+
+
+def _small_star(links: DataFrame, keys: list[str]) -> DataFrame:
+    """Small star: a vertex and its smaller neighbours are linked to the smallest of them."""
+    smallest = stored(links.groupBy(*keys, "x").agg(F.min("y").alias("m")), "component-smallest")
+    ends = F.array(F.struct(F.col("x").alias("x"), F.col("m").alias("y")), F.struct(F.col("y").alias("x"), F.col("m").alias("y")))
+    pairs = links.join(smallest, [*keys, "x"]).select(*keys, F.explode(ends).alias("p"))
+    return pairs.select(*keys, "p.x", "p.y").where(F.col("x") != F.col("y")).distinct()
 
 
 def connected_components(
@@ -251,26 +227,21 @@ def connected_components(
     Raises if the rounds do not converge rather than return partial labels.
     """
     keys = list(keys or [])
-    checkpoint_root(edges.sparkSession)
-    e = (
+    e = stored(
         edges.where(F.col("u") != F.col("v"))
         .select(*keys, F.greatest("u", "v").alias("x"), F.least("u", "v").alias("y"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "component-pointers",
     )
-    # Without edges every vertex is its own component (and a round over no
-    # partitions would report no measurements).
-    rounds = 0 if e.isEmpty() else max_rounds
-    for _ in range(rounds):
-        tag = uuid.uuid4().hex[:8]
-        multi, chained = Observation(f"multi_{tag}"), Observation(f"chained_{tag}")
-        following = _star_round(e, keys, multi, chained).checkpoint()
-        if multi.get["n"] == 0 and chained.get["n"] == 0:
+    for _ in range(max_rounds):
+        smallest = stored(e.groupBy(*keys, "x").agg(F.min("y").alias("m"), F.count(F.lit(1)).alias("c")), "component-smallest")
+        links = stored(_linked_to_smallest(e, smallest, keys), "component-links")
+        # Each vertex with one pointer, and none to a vertex that points further: all components are labelled.
+        if smallest.where("c > 1").isEmpty() and links.where("further").isEmpty():
             break
-        e = following
+        e = stored(_small_star(links, keys), "component-pointers")
     else:
-        if rounds:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     pointers = e.select(*keys, F.col("x").alias("id"), F.col("y").alias("root"))
     return vertices.select(*keys, "id").join(pointers, [*keys, "id"], "left").select(
         *keys, "id", F.coalesce("root", "id").alias("component")
@@ -279,11 +250,17 @@ def connected_components(
 
 def detect_communities(
     undirected: DataFrame,
-    vertices: DataFrame,
+    vertices: DataFrame | None = None,
     epsilon: float = DEFAULT_EPSILON,
     closed: bool = True,
 ) -> DataFrame:
-    """``(userid, community_id)``: SCAN communities, singletons included."""
+    """``(userid, community_id)``: SCAN communities, singletons included.
+
+    Without ``vertices`` they are the ends of the edges.
+    """
+    undirected = stored(undirected, "undirected-edges")
+    if vertices is None:
+        vertices = undirected.select(F.explode(F.array("u", "v")).alias("id")).distinct()
     kept = prune_edges(structural_similarity(undirected, closed), epsilon)
     labels = connected_components(vertices, kept)
     return labels.select(F.col("id").alias("userid"), F.col("component").alias("community_id"))
@@ -297,16 +274,11 @@ def communities_by_epsilon(
     The similarity is computed once; each threshold's kept edges form their
     own graph, keyed by ``epsilon``, and all graphs share the same rounds.
     """
-    sim = structural_similarity(undirected, closed).persist()
-    kept = None
-    for eps in epsilons:
-        part = prune_edges(sim, eps).withColumn("epsilon", F.lit(float(eps)))
-        kept = part if kept is None else kept.unionByName(part)
+    reached = F.array_compact(F.array(*[F.when(reaches_epsilon(e), F.lit(float(e))) for e in epsilons]))
+    kept = structural_similarity(undirected, closed).select(F.explode(reached).alias("epsilon"), "u", "v")
     keyed_vertices = F.explode(F.array(*[F.lit(float(e)) for e in epsilons]))
     all_vertices = vertices.select(keyed_vertices.alias("epsilon"), "id")
     labels = connected_components(all_vertices, kept, keys=["epsilon"])
-    # The rounds have run and checkpointed their edges; the scores are not read again.
-    sim.unpersist()
     return labels.select("epsilon", F.col("id").alias("userid"), F.col("component").alias("community_id"))
 
 

@@ -7,7 +7,7 @@ from flocklens.operators import communities as comm
 from flocklens.operators import graph, stats
 from flocklens.operators.enrich import distinct_follows
 from flocklens.operators.ingest import filter_and_project
-from flocklens.sources.tables import read_table
+from flocklens.sources.tables import read_table, stored
 
 SWEEP_EPSILONS = [round(0.1 * i, 1) for i in range(1, 10)]
 
@@ -23,8 +23,7 @@ def _graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def community_labels(spark: SparkSession, root: str, epsilon: float = graph.DEFAULT_EPSILON, closed: bool = True) -> DataFrame:
     """``(userid, community_id)`` of the tweets' follower graph."""
-    undirected, vertices = _graph(spark, root)
-    return graph.detect_communities(undirected, vertices, epsilon, closed)
+    return graph.detect_communities(graph.undirected_edges(_edges(spark, root)), epsilon=epsilon, closed=closed)
 
 
 def follower_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -105,11 +104,10 @@ def follower_communities(spark: SparkSession, root: str, epsilon: float = graph.
     """
     tweets = filter_and_project(read_table(spark, root, "statuses"))
     authors = tweets.where(F.size("hashtags") > 0).select(F.col("userid").alias("followee_id")).distinct()
+    authors = stored(authors, "authors")
     links = distinct_follows(read_table(spark, root, "follows")).join(authors, "followee_id", "left_semi")
     edges = links.select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"))
-    undirected = graph.undirected_edges(edges)
-    vertices = graph.graph_vertices(edges.where(F.col("src") != F.col("dst")))
-    labels = graph.detect_communities(undirected, vertices, epsilon, closed=True)
+    labels = graph.detect_communities(graph.undirected_edges(edges), epsilon=epsilon)
     return comm.community_members(labels)
 
 

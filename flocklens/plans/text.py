@@ -167,7 +167,7 @@ def community_topics(spark: SparkSession, root: str, out: str | None = None, see
     edges = graph.follower_edges(read_table(spark, root, "tweets")).persist()
     graph.graph_stats(edges).write.mode("errorifexists").parquet(f"{out}/graph_stats")
     log.info("community_topics graph before pruning: %s", spark.read.parquet(f"{out}/graph_stats").first().asDict())
-    labels = graph.detect_communities(graph.undirected_edges(edges), graph.graph_vertices(edges)).persist()
+    labels = graph.detect_communities(graph.undirected_edges(edges)).persist()
     members = comm.community_members(labels)
     counts, vocab, doc_counts = _community_documents(spark, root, labels)
     _fit_communities(

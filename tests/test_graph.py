@@ -5,10 +5,12 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from flocklens.operators import communities as comm
-from flocklens.operators import graph
+from flocklens.operators import enrich, graph
 from flocklens.plans import graph as gj
+from flocklens.sources.tables import stored
 from tests.conftest import duck_for, spark_rows
 
 
@@ -249,3 +251,38 @@ def test_community_activity_brute_force(spark, data_root, folder):
     want = sorted((c, d, n, len(authors[(c, d)])) for (c, d), n in posts.items())
     got = sorted((r.community_id, r.day, r.posts, r.authors) for r in gj.community_activity_timeline(spark, root).collect())
     assert got == want
+
+
+def test_rows_of_a_hub_are_split_over_tasks(spark):
+    """A third or more of all rows on one key: its joins are dealt out again at run time."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+
+    def is_split(df):
+        df.collect()
+        return "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+
+    try:
+        star = spark.range(1, 20_000, numPartitions=8).select(F.lit(0).cast("long").alias("u"), F.col("id").alias("v"))
+        others = spark.range(20_000, 30_000, 2, 8).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
+        edges = stored(star.union(others), "test-star")
+        assert is_split(graph._join_degrees(edges, stored(graph.degrees(edges), "test-degrees")))
+        pointers = stored(edges.select(F.col("v").alias("x"), F.col("u").alias("y")), "test-pointers")
+        smallest = stored(pointers.groupBy("x").agg(F.min("y").alias("m")), "test-smallest")
+        assert is_split(graph._linked_to_smallest(pointers, smallest, []))
+        tweets = edges.select(
+            F.col("v").cast("string").alias("_id"), F.col("u").alias("userid"), F.lit("t").alias("hashtags"), F.lit(5).alias("followersCount"),
+            F.lit(9).alias("friendsCount"),
+            *[F.lit(None).cast("string").alias(c) for c in ("followers", "mentionids", "text", "screenName", "location")],
+        )
+        follows = edges.select(F.col("v").alias("follower_id"), F.col("u").alias("followee_id")).where("followee_id > 0")
+        assert is_split(enrich.enrich_followers(tweets, follows))
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
