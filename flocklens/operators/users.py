@@ -128,3 +128,26 @@ __all__ = [
     "upsert_userdata",
     "usable_profiles",
 ]
+
+
+# Outcomes that answer a lookup, the one that wins between answers of the same time last.
+ANSWERS = ("not_found", "suspended", "found")
+
+
+def lookup_backlog(unknown: DataFrame, lookups: DataFrame) -> DataFrame:
+    """``(userid, state, attempts, last_attempt, look_up)`` of every id in ``unknown``.
+
+    The latest answer decides the state; a user with attempts but no answer is
+    ``failed``, one never tried is ``new``, and both are to be looked up.
+    Repeated rows of ``lookups`` count once.
+    """
+    place = F.array_position(F.array(*[F.lit(a) for a in ANSWERS]), F.col("outcome"))
+    tried = lookups.select("userid", "attempted_at", "outcome").distinct().groupBy("userid").agg(
+        F.max(F.when(place > 0, F.struct("attempted_at", place.alias("place"), "outcome"))).alias("answer"),
+        F.count(F.lit(1)).alias("attempts"), F.max("attempted_at").alias("last_attempt"),
+    )
+    state = F.coalesce("answer.outcome", F.when(F.col("attempts") > 0, "failed").otherwise("new"))
+    return unknown.join(tried, "userid", "left").select(
+        "userid", state.alias("state"), F.coalesce("attempts", F.lit(0).cast("bigint")).alias("attempts"), "last_attempt",
+        state.isin("new", "failed").alias("look_up"),
+    )

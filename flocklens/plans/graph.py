@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flocklens.operators import communities as comm
-from flocklens.operators import graph, stats
+from flocklens.operators import graph, relations, stats
 from flocklens.operators.enrich import distinct_follows
 from flocklens.operators.ingest import filter_and_project
 from flocklens.sources.tables import read_table, stored
@@ -116,6 +116,26 @@ def community_activity_timeline(spark: SparkSession, root: str, epsilon: float =
     return comm.community_activity(community_labels(spark, root, epsilon), read_table(spark, root, "statuses"))
 
 
+def mention_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted, directed graph of who mentions whom in the stored tweets."""
+    return relations.mention_graph(read_table(spark, root, "tweets"))
+
+
+def _stored_membership(spark: SparkSession, root: str, epsilon: float) -> DataFrame:
+    return stored(comm.community_membership(stored(community_labels(spark, root, epsilon), "labels")), "membership")
+
+
+def community_cohesion(spark: SparkSession, root: str, epsilon: float = graph.DEFAULT_EPSILON) -> DataFrame:
+    """Links inside each follower community against links leaving it."""
+    membership = _stored_membership(spark, root, epsilon)
+    return relations.community_cohesion(comm.community_sizes(membership), membership, undirected_edges(spark, root))
+
+
+def community_mention_flows(spark: SparkSession, root: str, epsilon: float = graph.DEFAULT_EPSILON) -> DataFrame:
+    """Mentions within and between follower communities."""
+    return relations.community_mention_flows(_stored_membership(spark, root, epsilon), mention_graph(spark, root))
+
+
 def follower_degrees(spark: SparkSession, root: str) -> DataFrame:
     """Distinct followers and followings of every id in follows, self-follows ignored."""
     return stats.follower_degrees(read_table(spark, root, "follows"))
@@ -302,3 +322,33 @@ p AS (SELECT "user".id AS userid, CAST(created_at AS DATE) AS day, count(*) AS n
 SELECT m.community_id, p.day, sum(p.n)::BIGINT AS posts, count(*)::BIGINT AS authors
 FROM p JOIN m USING (userid) GROUP BY 1, 2
 """
+
+MENTION_GRAPH_SQL = """
+WITH t AS (SELECT row_number() OVER () AS r, userid, unnest(string_split(mentionids, ' ')) AS p FROM tweets)
+SELECT userid AS src, TRY_CAST(p AS BIGINT) AS dst, count(*)::BIGINT AS mentions, count(DISTINCT r)::BIGINT AS tweets
+FROM t WHERE regexp_full_match(p, '[+-]?[0-9]+') AND TRY_CAST(p AS BIGINT) <> userid
+GROUP BY ALL
+"""
+
+_MEMBERSHIP_SQL = f"SELECT community_id, size, unnest(members) AS userid FROM ({COMMUNITY_MEMBERS_SQL}) c"
+
+COMMUNITY_COHESION_SQL = f"""
+WITH m AS ({_MEMBERSHIP_SQL}),
+ends AS (
+  SELECT a.community_id AS a, b.community_id AS b
+  FROM ({UNDIRECTED_EDGES_SQL}) e LEFT JOIN m a ON a.userid = e.u LEFT JOIN m b ON b.userid = e.v
+),
+c AS (
+  SELECT s.community_id, s.size, count(*) FILTER (a = b) AS inner_links, count(*) FILTER (a IS DISTINCT FROM b) AS outer_links
+  FROM (SELECT DISTINCT community_id, size FROM m) s JOIN ends ON ends.a = s.community_id OR ends.b = s.community_id
+  GROUP BY ALL
+)
+SELECT *, inner_links / (size * (size - 1) / 2) AS density, outer_links / (2 * inner_links + outer_links) AS outer_share FROM c
+"""
+
+COMMUNITY_MENTION_FLOWS_SQL = f"""
+WITH m AS ({_MEMBERSHIP_SQL})
+SELECT a.community_id AS from_community, b.community_id AS to_community, sum(g.mentions)::BIGINT AS mentions,
+       count(DISTINCT g.src)::BIGINT AS authors, count(DISTINCT g.dst)::BIGINT AS mentioned
+FROM ({MENTION_GRAPH_SQL}) g JOIN m a ON a.userid = g.src JOIN m b ON b.userid = g.dst GROUP BY ALL
+"""

@@ -10,7 +10,7 @@ import pytest
 
 from flocklens.session import build_session
 
-TABLES = ("statuses", "follows", "tweets", "profiles", "userdata", "feed_lines", "stopwords")
+TABLES = ("statuses", "follows", "tweets", "profiles", "userdata", "lookups", "feed_lines", "stopwords")
 
 
 @pytest.fixture(scope="session")
