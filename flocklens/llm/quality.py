@@ -30,12 +30,12 @@ def with_features(docs: DataFrame, text: Column) -> DataFrame:
     """Adds ``terms`` (lower-case words and runs of punctuation) and the shape of the text."""
     text = F.coalesce(text, F.lit(""))
     n = F.greatest(F.length("_text"), F.lit(1))
-    share = lambda chars: (F.length("_text") - F.length(F.translate("_text", chars, ""))) / n
+    share = lambda chars: (F.length("_text") - F.length(F.regexp_replace("_text", f"[{chars}]+", ""))) / n
     return docs.withColumn("_text", text).select(
         *docs.columns,
-        F.split(F.lower("_text"), r"\s+|(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}\s])").alias("terms"),
-        share("ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("upper"), share("!#$%&*|<>{}[]=_~^\\/@+").alias("marks"),
-        share("0123456789").alias("digits"), (F.log10(n) / 5).alias("length"),
+        F.split(F.lower("_text"), r"(?=[^\p{L}\p{N}])(?:\s+|(?<=[\p{L}\p{N}]))").alias("terms"),
+        share("A-Z").alias("upper"), share(r"!#$%&*|<>{}\[\]=_~^\\/@+").alias("marks"),
+        share("0-9").alias("digits"), (F.log10(n) / 5).alias("length"),
     )
 
 
