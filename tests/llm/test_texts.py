@@ -19,7 +19,20 @@ def test_repeated_passages_go_once(make_docs, odd_texts):
     got = line_dedup.remove_repeated_passages(docs)
     assert got.columns == [*docs.columns, "removed_chunks"]
     texts = {r.doc_id: r.text for r in got.collect()}
-    assert texts == dict(rows) | {k: f"{o}\nshort line\n{o[::-1]}" for k, o in enumerate(own) if k} | {50: ""}
+    assert texts == dict(rows) | {k: f"{o}\n{o[::-1]}" for k, o in enumerate(own) if k} | {50: ""}
+
+
+def test_repeated_short_lines_go_with_their_passage(make_docs):
+    rng = random.Random(8)
+    wrapped = "\n".join(sentence(rng, n) for n in [12] * 5 + [3, 1, 7] * 10)
+    mixed = f"{sentence(rng, 30)}\n\nshort\n\n{sentence(rng, 30)}\nend"
+    own = [sentence(rng, 9) for _ in range(8)]
+    rows = [(1, wrapped), (2, wrapped), (3, f"{own[0]}\n{wrapped}\n{own[1]}"), (4, mixed), (5, f"\n{mixed}\n"), (6, f"{own[2]}\n\n{mixed}\n\n{own[3]}")]
+    # A short line stays where only the line itself repeats, and a refrain keeps its first copy.
+    rows += [(7, f"{own[4]}\nshort\n{own[5]}"), (8, f"{own[6]}\nshort\n{own[7]}"), (9, "\n".join([own[0] + " refrain"] * 9))]
+    got = {r.doc_id: (r.text, r.removed_chunks) for r in line_dedup.remove_repeated_passages(make_docs(rows)).collect()}
+    cut = {2: ("", 1), 3: (f"{own[0]}\n{own[1]}", 1), 5: ("", 1), 6: (f"{own[2]}\n\n{own[3]}", 1), 9: ("\n".join([own[0] + " refrain"] * 2), 1)}
+    assert got == {i: (t, 0) for i, t in rows} | cut
 
 
 @pytest.mark.parametrize("html, text", [
