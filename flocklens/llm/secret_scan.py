@@ -28,7 +28,10 @@ KINDS = ("assign", "access", "hex", "private_key", "ssh_key", "signed_token")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-ARMOURED = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]{0,40}PRIVATE KEY-----")
+HEX_ANY_CASE = re.compile(r"[0-9A-Fa-f]{24,}")
+ARMOURED = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+(?:[nrt/\s]|u003[dD]))+)-----END [A-Z ]{0,40}PRIVATE KEY-----")
+# Line breaks, slashes and padding as JSON and source strings write them; a slash itself stays.
+ESCAPED = re.compile(r"\\+(?:[nrt]|u003[dD]|(?=[/\s]))")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
@@ -104,8 +107,11 @@ def find_secrets(text: str) -> list[tuple[str, int, int, str]]:
         found.append(("hex", *m.span(), m[0]))
         if len(m[0]) % 2 == 0 and (kind := key_kind(bytes.fromhex(m[0]))):
             found.append((kind, *m.span(), m[0]))
+    for m in HEX_ANY_CASE.finditer(text):
+        if len(m[0]) % 2 == 0 and not HEX.fullmatch(m[0]) and (kind := key_kind(bytes.fromhex(m[0]))):
+            found.append((kind, *m.span(), m[0]))
     if "PRIVATE KEY-----" in text:
-        found += [(kind, *m.span(), m[0]) for m in ARMOURED.finditer(text) if (kind := key_kind(decode_base64(m[1])))]
+        found += [(kind, *m.span(), m[0]) for m in ARMOURED.finditer(text) if (kind := key_kind(decode_base64(ESCAPED.sub("", m[1]))))]
     armoured = [f[1:3] for f in found if f[0] in ("private_key", "ssh_key")]
     for m in ENCODED.finditer(text):
         if (kind := key_kind(decode_base64(m[0]))) and not any(s <= m.start() < e for s, e in armoured):
