@@ -8,6 +8,7 @@ page has margins, bullets and numbers for lists, and table cells in columns.
 import re
 import sys
 import unicodedata
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -36,8 +37,6 @@ CLOSES = [
 ]
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
-# Elements deeper than this are treated as part of the one above, so nesting can't exhaust the stack.
-DEEPEST = 200
 # Cells wider than this are not padded, so one long cell doesn't blow up its column.
 WIDEST = 60
 
@@ -56,31 +55,39 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        # How many elements of each tag are open, so that deep pages aren't searched in vain.
+        self.counts = Counter()
+
+    def _close(self, k: int) -> None:
+        """Ends the open elements from the k-th on."""
+        self.counts.subtract(node.tag for node in self.open[k:])
+        del self.open[k:]
 
     def handle_starttag(self, tag, attrs):
         for tags, ended, barrier in CLOSES:
-            if tag in tags:
+            if tag in tags and any(self.counts[t] for t in ended):
                 for k in range(len(self.open) - 1, 0, -1):
                     if self.open[k].tag in ended:
-                        del self.open[k:]
+                        self._close(k)
                         break
                     if self.open[k].tag in barrier:
                         break
         attrs = dict(attrs)
-        hidden = tag in HIDDEN or "hidden" in attrs or attrs.get("aria-hidden") == "true" or bool(INVISIBLE.search(attrs.get("style") or ""))
+        hidden = tag in HIDDEN or "hidden" in attrs or bool(INVISIBLE.search(attrs.get("style") or ""))
         start = attrs.get("start") or "1"
         node = Node(tag, hidden, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
         self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if tag not in VOID:
             self.open.append(node)
+            self.counts[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1, 0, -1) if self.counts[tag] else ():
             if self.open[k].tag == tag:
-                del self.open[k:]
+                self._close(k)
                 return
             if self.open[k].tag == "table":
                 return
@@ -139,18 +146,34 @@ def _rows(table: Node):
             yield child
 
 
-def _table(table: Node, page: Page) -> None:
+def _run(step):
+    """Result of a layout step.  Steps yield the steps they need, which wait on a list here, so nesting can't exhaust the stack."""
+    waiting, result = [step], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as done:
+            waiting.pop()
+            result = done.value
+    return result
+
+
+def _table(table: Node, page: Page):
     rows = []
     for row in _rows(table):
         if isinstance(row, Node) and row.tag == "tr":
-            cells = [] if row.hidden else [_render(c) for c in row.children if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden]
+            cells = []
+            for c in [] if row.hidden else row.children:
+                if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden:
+                    cells.append((yield _render(c)))
             other = [c for c in row.children if not (isinstance(c, Node) and c.tag in ("td", "th"))]
             for c in [] if row.hidden else other:
-                _walk(c, page, False, 0)
+                yield _walk(c, page, False, 0)
             if any(cells):
                 rows.append([c.split("\n") for c in cells])
         else:
-            _walk(row, page, False, 0)
+            yield _walk(row, page, False, 0)
     page.end(0)
     widths = [min(WIDEST, max((_width(x) for r in rows if k < len(r) for x in r[k]), default=0)) for k in range(max(map(len, rows), default=0))]
     for row in rows:
@@ -161,7 +184,7 @@ def _table(table: Node, page: Page) -> None:
             page.end(0)
 
 
-def _walk(node, page: Page, pre: bool, depth: int) -> None:
+def _walk(node, page: Page, pre: bool, depth: int):
     if isinstance(node, str):
         page.write(node, keep=pre)
         return
@@ -175,33 +198,33 @@ def _walk(node, page: Page, pre: bool, depth: int) -> None:
     if tag in BLOCKS:
         page.end(gap)
     if tag == "table":
-        _table(node, page)
+        yield _table(node, page)
     elif tag in ("ul", "ol"):
         number = node.start
         for child in node.children:
             if isinstance(child, Node) and child.tag == "li" and not child.hidden:
                 page.end(0)
-                item = _render(child, depth + 1)
+                item = yield _render(child, depth + 1)
                 mark = f"{number}. " if tag == "ol" else "- "
                 number += 1
                 if item:
                     page.write((mark + item.replace("\n", "\n" + " " * len(mark))), keep=True)
                 page.end(0)
             else:
-                _walk(child, page, pre, depth + 1)
+                yield _walk(child, page, pre, depth + 1)
     else:
         for child in node.children:
-            _walk(child, page, pre or tag == "pre", depth)
+            yield _walk(child, page, pre or tag == "pre", depth)
         if tag in ("td", "th"):
             page.write(" ")
     if tag in BLOCKS:
         page.end(gap)
 
 
-def _render(node: Node, depth: int = 0) -> str:
+def _render(node: Node, depth: int = 0):
     page = Page()
     for child in node.children:
-        _walk(child, page, node.tag == "pre", depth)
+        yield _walk(child, page, node.tag == "pre", depth)
     return page.text()
 
 
@@ -210,7 +233,7 @@ def html_to_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    return _render(builder.root)
+    return _run(_render(builder.root))
 
 
 def _extract(batches):

@@ -39,6 +39,8 @@ def test_repeated_short_lines_go_with_their_passage(make_docs):
     ("", ""), ("<p>a<p>b <b>c</b>", "a\n\nb c"), ("<ul><li>x<li>y</ul>", "- x\n- y"), ("<ol start=3><li>x<li>y</ol>", "3. x\n4. y"),
     ("<table><tr><th>ab<th>c<tr><td>d<td>e</table>", "ab  c\nd   e"), ("a<script>b</script><p style='display:none'>c</p><div hidden>d</div>&amp;", "a&"),
     ("<pre>a\n  b</pre>", "a\n  b"), ("<div>" * 3000 + "deep", "deep"), ("</p>x<br>y", "x\ny"),
+    ("<span aria-hidden=true>5 €</span>", "5 €"), ("<div>" * 3000 + "a<script>b</script><p hidden>c</p><ul><li>d<li>e</ul>", "a\n- d\n- e"),
+    ("<table><tr><td>" * 2000 + "x", "x"),
 ])
 def test_pages_are_laid_out(html, text):
     assert html_to_text(html) == text
