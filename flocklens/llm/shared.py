@@ -71,16 +71,17 @@ class WordHasher:
     """Hashes every word of a slice of texts at once.
 
     A word is a maximal run of ``word`` bytes inside one text, with ``A-Z``
-    lower-cased.  Its hash is a polynomial over its bytes, read off a running
+    lower-cased unless ``fold_case`` is off.  Its hash is a polynomial over its bytes, read off a running
     sum, so the cost does not depend on the number of words.
     """
 
     BASE = 0x9E3779B97F4A7C15
 
-    def __init__(self, word: np.ndarray):
+    def __init__(self, word: np.ndarray, fold_case: bool = True):
         self.word = word
         fold = np.arange(256, dtype=np.uint64)
-        fold[65:91] += np.uint64(32)
+        if fold_case:
+            fold[65:91] += np.uint64(32)
         self.fold = fold + np.uint64(1)
         self.power = self.inverse = np.ones(1, dtype=np.uint64)
 
