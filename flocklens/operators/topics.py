@@ -15,8 +15,9 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,48 +51,72 @@ def _spark_lda(seed: int) -> LDA:
     )
 
 
-def fit_corpus_topics(
+def _vectors(tokens: DataFrame, terms: list[str], keep: list[str]) -> DataFrame:
+    """Term counts of ``tokens`` as sparse vectors ``features`` over ``terms``."""
+    vectoriser = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
+    return vectoriser.transform(tokens.select(*keep, "tokens")).select(*keep, "features")
+
+
+def fit_topic_model(
     tokens: DataFrame,
-    vocabulary: DataFrame,
+    terms: list[str],
     doc_col: str = "doc_id",
     seed: int = DEFAULT_SEED,
     num_partitions: int | None = None,
-) -> DataFrame:
-    """``(topic, rank, term, weight)`` of one LDA model over all documents.
+) -> LDAModel:
+    """One LDA model over all documents, for the vocabulary ``terms``.
 
     ``tokens`` has ``doc_col`` and ``tokens``; documents without vocabulary
-    terms still count in the corpus.  The vocabulary (at most its ``size``
-    rows) is needed as a list by the vectoriser.  Documents are placed by
+    terms still count in the corpus.  Documents are placed by
     their id into partitions sized from the data (or ``num_partitions``) and
     sorted, so a seeded fit repeats.
     """
-    spark = tokens.sparkSession
-    terms = [r.term for r in vocabulary.orderBy("term_index").select("term").collect()]
-    if not terms:
-        return spark.createDataFrame([], "topic int, rank int, term string, weight double")
     place = [doc_col] if num_partitions is None else [num_partitions, doc_col]
-    vectors = (
-        CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
-        .transform(tokens.select(doc_col, "tokens"))
-        .select(doc_col, "features")
-        .repartition(*place)
-        .sortWithinPartitions(doc_col)
-        .persist()
-    )
+    vectors = _vectors(tokens, terms, [doc_col]).repartition(*place).sortWithinPartitions(doc_col).persist()
     try:
-        model = _spark_lda(seed).fit(vectors)
-        described = model.describeTopics(TERMS_PER_TOPIC).collect()
+        return _spark_lda(seed).fit(vectors)
     finally:
         vectors.unpersist()
+
+
+def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
+    """The vocabulary (at most its ``size`` rows) as the list that the vectoriser needs."""
+    return [r.term for r in vocabulary.orderBy("term_index").select("term").collect()]
+
+
+def describe_topics(model: LDAModel, terms: list[str]) -> DataFrame:
+    """``(topic, rank, term, weight)``: the heaviest terms of each topic, a handful of rows."""
+    described = model.describeTopics(TERMS_PER_TOPIC)
     rows = [
-        (int(r.topic), rank + 1, int(i), float(w))
-        for r in described
+        (int(r.topic), rank + 1, terms[i], float(w))
+        for r in described.collect()
         for rank, (i, w) in enumerate(zip(r.termIndices, r.termWeights))
     ]
-    described_df = spark.createDataFrame(rows, "topic int, rank int, term_index int, weight double")
-    return described_df.join(F.broadcast(vocabulary.select("term_index", "term")), "term_index").select(
-        "topic", "rank", "term", "weight"
-    )
+    return described.sparkSession.createDataFrame(rows, "topic int, rank int, term string, weight double")
+
+
+def fit_corpus_topics(
+    tokens: DataFrame,
+    vocabulary: DataFrame,
+    doc_col: str = "doc_id",
+    seed: int = DEFAULT_SEED,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``(topic, rank, term, weight)`` of one LDA model over all documents; see ``fit_topic_model``."""
+    terms = vocabulary_terms(vocabulary)
+    if not terms:
+        return tokens.sparkSession.createDataFrame([], "topic int, rank int, term string, weight double")
+    return describe_topics(fit_topic_model(tokens, terms, doc_col, seed, num_partitions), terms)
+
+
+def topic_shares(model: LDAModel, tokens: DataFrame, terms: list[str], keep: list[str]) -> DataFrame:
+    """``(*keep, topic, weight)``: how much of each document the model gives to each topic.
+
+    The weights of a document sum to 1.  Documents without a term of the vocabulary are left out.
+    """
+    mixed = model.transform(_vectors(tokens, terms, keep))
+    # The model gives documents without terms zeros.  They are dropped after the explode, so that no topic mix is worked out twice.
+    return mixed.select(*keep, F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")).where("weight > 0")
 
 
 # Count rows in one block of a community's documents, and in one partition of blocks.

@@ -6,6 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flocklens.functions import normalize_status, remove_stopwords, tokenize
 from flocklens.operators import communities as comm
 from flocklens.operators import graph, topics, vocabulary
 from flocklens.plans import graph as graph_sql
@@ -71,6 +72,47 @@ def corpus_topics(spark: SparkSession, root: str, out: str | None = None, seed:
     return spark.read.parquet(out)
 
 
+def _topic_mix(spark: SparkSession, root: str, out: str, seed: int, tokens_of, keep: list[str], summed) -> DataFrame:
+    """Fit the corpus topics, write their terms to ``<out>/topics``, and write what ``summed`` makes of the shares to ``<out>/shares``."""
+    tokens, counts = _corpus_counts(spark, root)
+    terms = topics.vocabulary_terms(vocabulary.build_vocabulary(counts))
+    if terms:
+        model = topics.fit_topic_model(tokens, terms, "doc_id", seed)
+        topics.describe_topics(model, terms).write.parquet(f"{out}/topics")
+        shares = topics.topic_shares(model, tokens_of(tokens), terms, keep)
+    else:
+        spark.createDataFrame([], "topic int, rank int, term string, weight double").write.parquet(f"{out}/topics")
+        shares = tokens_of(tokens).select(*keep, F.lit(0).alias("topic"), F.lit(0.0).alias("weight")).limit(0)
+    summed(shares).write.parquet(f"{out}/shares")
+    return spark.read.parquet(f"{out}/shares")
+
+
+def status_topic_mix(spark: SparkSession, root: str, out: str | None = None, seed: int = topics.DEFAULT_SEED) -> DataFrame:
+    """Each stored status's share of each corpus topic.
+
+    The topics that the numbers stand for are written to ``<out>/topics``, the shares to ``<out>/shares``.
+    """
+    return _topic_mix(spark, root, out or work_path(spark, "status_topic_mix"), seed, lambda tokens: tokens, ["doc_id", "userid"], lambda shares: shares)
+
+
+def topic_trends(spark: SparkSession, root: str, out: str | None = None, seed: int = topics.DEFAULT_SEED) -> DataFrame:
+    """Each corpus topic's mean share of the landed statuses, by UTC day of posting.
+
+    A redelivered status counts once.  Folders as in ``status_topic_mix``.
+    """
+    statuses = read_table(spark, root, "statuses").select("status_id", "created_at", "text").distinct()
+    stop = _stop(spark, root, "corpus")
+    landed = statuses.select(
+        F.to_date(F.to_utc_timestamp("created_at", F.current_timezone())).alias("day"),
+        remove_stopwords(tokenize(normalize_status(F.col("text"))), stop).alias("tokens"),
+    )
+
+    def per_day(shares: DataFrame) -> DataFrame:
+        return shares.groupBy("day", "topic").agg(F.count(F.lit(1)).alias("statuses"), F.avg("weight").alias("share"))
+
+    return _topic_mix(spark, root, out or work_path(spark, "topic_trends"), seed, lambda _: landed, ["day"], per_day)
+
+
 # -- community text -------------------------------------------------------------
 
 def _membership(spark: SparkSession, root: str) -> DataFrame:

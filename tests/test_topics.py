@@ -125,3 +125,52 @@ def test_community_topics_keep_every_community(spark, sf001):
     assert {r.community_id: (r.size, list(r.members)) for r in result} == members
     assert all(len(r.terms) <= 50 for r in result)
     assert any(r.terms == [] for r in result)
+
+
+def _planted_feed(spark, folder):
+    """Made-up stored and landed statuses: long texts that speak of one of two word sets only."""
+    rng = np.random.default_rng(8)
+    words = ([f"alpha{i:02d}" for i in range(10)], [f"omega{i:02d}" for i in range(10)])
+    text = lambda d: "head\n\n" + " ".join(rng.choice(words[d % 2], size=60))
+    stored = [(f"d{d:03d}", d % 50, text(d)) for d in range(80)] + [("same1", 1, "x\n\n" + "alpha01 alpha02 omega03 " * 9), ("same2", 1, "y\n\n" + "omega03 alpha02 alpha01 " * 9)]
+    stored += [("none", 2, "x\n\nunknown words only"), ("null", 3, None), ("empty", 4, "")]
+    spark.createDataFrame(stored, "_id string, userid long, status string").write.parquet(f"{folder}/userdata.parquet")
+    landed = [(i, f"2026-09-{1 + i % 4:02d} 23:30:00", text(i)) for i in range(40)] * 2 + [(99, "2026-09-09 00:00:00", "unknown"), (98, "2026-09-01 00:00:00", None)]
+    spark.createDataFrame(landed, "status_id long, created_at string, text string").selectExpr(
+        "status_id", "cast(created_at as timestamp) created_at", "text"
+    ).write.parquet(f"{folder}/statuses.parquet")
+    spark.createDataFrame([("The",), ("head\r",)], "word string").write.parquet(f"{folder}/stopwords.parquet")
+
+
+def test_topic_mix_of_planted_statuses(spark, scratch):
+    _planted_feed(spark, scratch)
+    out = f"{scratch}/out"
+    shares = {}
+    for r in tj.status_topic_mix(spark, scratch, out).collect():
+        shares.setdefault(r.doc_id, {})[r.topic] = r.weight
+    assert set(shares) == {f"d{d:03d}" for d in range(80)} | {"same1", "same2"}
+    assert all(sorted(s) == list(range(10)) and abs(sum(s.values()) - 1) < 1e-6 and min(s.values()) >= 0 for s in shares.values())
+    assert all(abs(shares["same1"][t] - shares["same2"][t]) < 0.01 for t in range(10))
+    # Topic numbers are those of the written table: a document's heaviest topic is described by its own words.
+    terms = {}
+    for r in spark.read.parquet(f"{out}/topics").collect():
+        terms.setdefault(r.topic, set()).add(r.term[:5])
+    for d in range(80):
+        s = shares[f"d{d:03d}"]
+        assert terms[max(s, key=s.get)] == {("alpha", "omega")[d % 2]}
+
+
+def test_topic_trends_of_planted_statuses(spark, scratch):
+    _planted_feed(spark, scratch)
+    days = {}
+    for r in tj.topic_trends(spark, scratch).collect():
+        assert r.statuses == 10
+        days.setdefault(r.day.day, {})[r.topic] = r.share
+    assert sorted(days) == [1, 2, 3, 4] and all(len(s) == 10 and abs(sum(s.values()) - 1) < 1e-6 for s in days.values())
+    top = {d: max(s, key=s.get) for d, s in days.items()}
+    assert top[1] == top[3] != top[2] == top[4]
+
+
+def test_topic_mix_covers_the_documents_with_terms(spark, sf001):
+    got = {r.doc_id for r in tj.status_topic_mix(spark, sf001).collect()}
+    assert got == {r.doc_id for r in tj.count_vectors(spark, sf001).select("doc_id").distinct().collect()}
