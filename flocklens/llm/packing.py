@@ -10,139 +10,146 @@ only the very last sequence is short.
 import json
 import os
 import re
+import string
 import sys
 from array import array
-from itertools import chain, islice
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from flocklens.llm.shared import small_side, stored
+from flocklens.llm.shared import WordHasher, small_side, stored, text_slices
 from flocklens.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Words whose place a worker remembers, and word parts whose tokens it remembers (together about 200 MB).
-REMEMBERED_WORDS, REMEMBERED_PARTS = 250_000, 800_000
-# Rows tokenised at once.
+# Distinct word parts whose tokens a worker remembers (about 100 MB).
+REMEMBERED = 800_000
+# Texts encoded at once where words can't be told apart beforehand.
 ROWS = 200
-# Letters and numbers below U+0250, as the Unicode classes L and N have them.
-LATIN = {r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-ɏ", r"\p{N}": "0-9²³¹¼-¾"}
-# How byte-level vocabularies write each byte: visible Latin-1 characters as they are, the others from U+0100 on.
-VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-BYTE_NAMES = dict(zip(sorted(set(range(256)) - set(VISIBLE)), map(chr, range(256, 512))))
-
-
-class Words(dict):
-    """Place of each word in the encoder's arrays; an unknown one is learned on the spot."""
-
-    def __init__(self, learn):
-        self.learn = learn
-
-    def __missing__(self, word):
-        place = self[word] = self.learn(word)
-        return place
-
-
-class WordEncoder:
-    """Token ids of many texts, with every distinct word encoded once.
-
-    For a tokenizer that drops white space, a text's ids are those of its words
-    in order.  Whether that holds is probed; if not, whole texts are encoded.
-    Broadcast to the workers, an encoder lives there as long as they do.
+# Kinds of bytes: white space, letters, digits, marks that end a run of letters (an apostrophe may belong to it, as in
+# "it's"), and the rest.
+SPACE, LETTER, DIGIT, ENDING, OTHER = range(5)
+KINDS = np.full(256, OTHER, dtype=np.uint8)
+KINDS[33:127], KINDS[39] = ENDING, OTHER
+for kind, characters in ((SPACE, string.whitespace), (LETTER, string.ascii_letters), (DIGIT, string.digits)):
+    KINDS[list(characters.encode())] = kind
+
+
+class PartEncoder:
+    """Token ids of many texts, with every distinct word part encoded once.
+
+    For a tokenizer that drops white space, a text's ids are those of its words in
+    order.  Most such tokenizers also cut where a punctuation mark follows a letter, and around
+    digits, and ignore the case of letters.  What holds is probed, and texts are cut into parts
+    accordingly; if nothing holds, whole texts are encoded.  Parts are found and told apart by their hashes,
+    for about a million bytes at once, so the tokenizer only ever sees new ones.
     """
 
     def __init__(self, spec: str, end_id: int):
-        self.spec, self.end_id = spec, end_id
+        self.end_id = end_id
         self.tokenizer = Tokenizer.from_str(spec)
-        one, two, both, spaced = self.encode(["a,", "b", "a, b", "\n a, \t b "])
+        # Special tokens may stretch over several parts; texts that hold any are encoded whole.
+        self.special = "|".join(re.escape(t["content"]) for t in json.loads(spec).get("added_tokens") or []) or None
+        one, two, both, spaced, upper, lower = self.encode(["a,", "b", "a, b", "\n a, \t b ", "Ab É", "ab É"])
         self.by_word = one + two == both == spaced
-        self.parts = {}
-        found = re.search(r'"Regex": ("(?:[^"\\]|\\.)*\\\\p\{L\}(?:[^"\\]|\\.)*")', json.dumps(json.loads(spec).get("pre_tokenizer")))
-        self.split = None
-        if found:
-            pattern = json.loads(found[1])
-            for name, characters in LATIN.items():
-                pattern = pattern.replace(name, characters)
-            # The tokenizer's own split pattern serves Latin words, if it gives the same ids.
-            self.split = re.compile(pattern).findall
-            probes = ["It's", "I'LL", "x9.5,a", "A--b", "don't.'", "''S", "#1!!a_b", "a'dd", "~", "ÉTÉ,", "straße½²", "«çà»", "×÷", "ǅŁódź"]
-            if [array("I", self._latin(p)).tolist() for p in probes] != self.encode(probes):
-                self.split = None
-        self.words, self.starts, self.ids = Words(self._learn), array("q", [0]), array("I")
-        self.words[None]
-
-    def __reduce__(self):
-        return WordEncoder, (self.spec, self.end_id)
+        self.fold_case = upper == lower
+        self.hasher = WordHasher(KINDS != SPACE, self.fold_case)
+        # Whether to cut between two kinds of bytes.
+        self.cuts = np.zeros((5, 5), dtype=bool)
+        self.cuts[SPACE], self.cuts[:, SPACE] = True, True
+        coarse = self.cuts.copy()
+        self.cuts[DIGIT], self.cuts[:, DIGIT], self.cuts[LETTER, ENDING] = True, True, True
+        self.finer = True
+        self._forget()
+        probes = ["It's I'LL, don't.' x9.5,a A--b", "''S #1!!a_b a'dd 's'", "3's 12,000th", "naïve, (É)", "e.g. i.e.) [x]"]
+        if self.by_word:
+            ids, sizes = self.by_part(*next(text_slices(pa.array(probes)))[1:])
+            self.finer = ids.tolist() == [i for x in self.encode(probes) for i in (*x, end_id)]
+            self.cuts = self.cuts if self.finer else coarse
+            self._forget()
+
+    def _forget(self) -> None:
+        self.places, self.starts, self.ids = {}, array("q", [0, 1]), array("I", [self.end_id])
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _latin(self, word: str) -> bytes:
-        ids = []
-        for part in self.split(word.lower()):
-            if (known := self.parts.get(part)) is None:
-                if len(self.parts) >= REMEMBERED_PARTS:
-                    self.parts.clear()
-                named = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_NAMES)
-                known = self.parts[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(named)]).tobytes()
-            ids.append(known)
-        return b"".join(ids)
-
-    def _learn(self, word: str | None) -> int:
-        if word is None:
-            self.ids.append(self.end_id)
-        elif self.split and word.isprintable() and max(word.lower()) < "\u0250" and "<|" not in word:
-            self.ids.frombytes(self._latin(word))
-        else:
-            self.ids.extend(self.encode([word])[0])
-        self.starts.append(len(self.ids))
-        return len(self.starts) - 2
+    def _learn(self, parts: list[str]) -> Iterator[list[int]]:
+        """Ids of new parts; a run of plain letters needs no more than the tokenizer's model."""
+        plain = [self.finer and p.isascii() and p.isalpha() for p in parts]
+        others = iter(self.encode([p for p, is_plain in zip(parts, plain) if not is_plain]))
+        for part, is_plain in zip(parts, plain):
+            yield [t.id for t in self.tokenizer.model.tokenize(part.lower() if self.fold_case else part)] if is_plain else next(others)
 
-    def _forget(self) -> None:
-        """Keeps the half of the words that were met first, the frequent ones among them."""
-        kept = REMEMBERED_WORDS // 2
-        first = list(islice(self.words.items(), kept))
-        self.words = Words(self._learn)
-        self.words.update(first)
-        self.starts = self.starts[: kept + 1]
-        self.ids = self.ids[: self.starts[-1]]
-
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def by_part(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, sizes)``: the ids of all texts, each followed by the end id, and their number per text."""
-        # These control characters are white space to Python only.
-        if not self.by_word or any(c in t for t in texts for c in "\x1c\x1d\x1e\x1f"):
-            encoded = [ids + [self.end_id] for ids in self.encode(texts)]
-            return np.array([i for ids in encoded for i in ids], dtype="<u4"), np.array([len(ids) for ids in encoded])
-        if len(self.words) > REMEMBERED_WORDS:
+        if len(self.places) > REMEMBERED:
             self._forget()
-        split = [[*t.split(), None] for t in texts]
-        last = np.cumsum([len(words) for words in split]) - 1
-        at = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=last[-1] + 1)
-        starts = np.array(self.starts)
-        sizes = starts[at + 1] - starts[at]
+        # A part starts where a text does, around white space, and at the finer cuts.
+        kinds = KINDS[data]
+        cut = np.ones(len(data) + 1, dtype=bool)
+        cut[1:-1] = self.cuts.ravel()[kinds[:-1] * np.uint8(5) + kinds[1:]]
+        cut[offsets] = True
+        edges = np.flatnonzero(cut)
+        filled = kinds[edges[:-1]] != SPACE
+        starts, ends = edges[:-1][filled], edges[1:][filled]
+        bounds = np.searchsorted(starts, offsets)
+        parts, example, which = np.unique(self.hasher.between(data, starts, ends), return_index=True, return_inverse=True)
+
+        parts = parts.tolist()
+        new = [k for k, h in enumerate(parts) if h not in self.places]
+        texts = [data[starts[k] : ends[k]].tobytes().decode() for k in example[new]]
+        for k, ids in zip(new, self._learn(texts)):
+            self.places[parts[k]] = len(self.starts) - 1
+            self.ids.extend(ids)
+            self.starts.append(len(self.ids))
+
+        # The end id has the first place; it goes behind the last part of each text.
+        at = np.zeros(len(which) + len(bounds) - 1, dtype=np.int64)
+        last = bounds[1:] + np.arange(len(bounds) - 1)
+        word = np.ones(len(at), dtype=bool)
+        word[last] = False
+        at[word] = np.array([self.places[h] for h in parts], dtype=np.int64)[which]
+        first = np.array(self.starts)
+        sizes = first[at + 1] - first[at]
         ends = np.cumsum(sizes)
-        ids = np.array(self.ids)[np.repeat(starts[at] - ends + sizes, sizes) + np.arange(ends[-1])]
+        ids = np.array(self.ids)[np.repeat(first[at] - ends + sizes, sizes) + np.arange(ends[-1])]
         return ids.astype("<u4"), np.diff(ends[last], prepend=0)
 
+    def __call__(self, rows: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """``(row ids, token ids, sizes)`` for slices of ``rows``, which have an id and a text; their order may change."""
+        texts = rows.column(1).fill_null("")
+        whole = pa.array([True] * len(texts)) if not self.by_word else pc.match_substring_regex(texts, self.special) if self.special else pa.array([False] * len(texts))
+        named, texts = rows.column(0).filter(pc.invert(whole)), texts.filter(pc.invert(whole))
+        for first, data, offsets in text_slices(texts):
+            yield named.slice(first, len(offsets) - 1), *self.by_part(data, offsets)
+        rows = rows.filter(whole)
+        for first in range(0, rows.num_rows, ROWS):
+            some = rows.slice(first, ROWS)
+            encoded = [ids + [self.end_id] for ids in self.encode(some.column(1).fill_null("").to_pylist())]
+            yield some.column(0), np.array([i for ids in encoded for i in ids], dtype="<u4"), np.array([len(ids) for ids in encoded])
+
 
 def _tokenise(held):
     def run(batches):
-        encoder, part, before = held.value, TaskContext.get().partitionId(), 0
+        # Broadcast values live as long as their worker; its first task puts the encoder there.
+        if "encoder" not in held.value:
+            held.value["encoder"] = PartEncoder(held.value["tokenizer"], held.value["end_id"])
+        encoder, part, before = held.value["encoder"], TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, batch.num_rows, ROWS):
-                rows = batch.slice(first, ROWS)
-                ids, sizes = encoder(rows.column(1).fill_null("").to_pylist())
+            for names, ids, sizes in encoder(batch):
                 ends = np.cumsum(sizes)
                 offsets = np.concatenate(([0], 4 * ends)).astype(np.int32)
                 tokens = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(np.full(len(sizes), part)), pa.array(before + ends - sizes), pa.array(sizes), tokens],
+                    [names, pa.array(np.full(len(sizes), part)), pa.array(before + ends - sizes), pa.array(sizes), tokens],
                     names=["id", "part", "before", "doc_tokens", "tokens"],
                 )
                 before += int(ends[-1])
@@ -162,7 +169,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     id are packed like any other.  Other columns are ignored.
     """
     with open(tokenizer, encoding="utf-8") as f:
-        held = docs.sparkSession.sparkContext.broadcast(WordEncoder(f.read(), end_id))
+        held = docs.sparkSession.sparkContext.broadcast({"tokenizer": f.read(), "end_id": end_id})
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     tokens = stored(docs.mapInArrow(_tokenise(held), "id long, part long, before long, doc_tokens long, tokens binary"), "packing-tokens")
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("n"))

@@ -96,7 +96,6 @@ class WordHasher:
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """``(hashes, starts, ends, bounds)``: row i has the words ``bounds[i]:bounds[i + 1]``."""
         n = len(data)
-        self._grow(n + 1)
         inside = self.word[data]
         cuts = offsets[:-1][offsets[:-1] < n]
         before = np.concatenate(([False], inside[:-1])) if n else inside
@@ -104,6 +103,10 @@ class WordHasher:
         after = np.concatenate((inside[1:], [False])) if n else inside
         after[cuts[cuts > 0] - 1] = False
         starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-        sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(self.fold[data] * self.power[:n])))
-        hashes = mix((sums[ends] - sums[starts]) * self.inverse[starts])
-        return hashes, starts, ends, np.searchsorted(starts, offsets)
+        return self.between(data, starts, ends), starts, ends, np.searchsorted(starts, offsets)
+
+    def between(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the stretches of ``data`` from ``starts`` to ``ends``."""
+        self._grow(len(data) + 1)
+        sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(self.fold[data] * self.power[: len(data)])))
+        return mix((sums[ends] - sums[starts]) * self.inverse[starts])
