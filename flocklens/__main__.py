@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from flocklens.plans import collections, feed, graph, streams, text
+from flocklens.plans import collections, feed, graph, network, streams, text
 from flocklens.session import build_session
 
-MODULES = (collections, feed, graph, streams, text)
+MODULES = (collections, feed, graph, network, streams, text)
 
 
 def available_jobs() -> dict:

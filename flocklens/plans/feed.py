@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flocklens.operators import ingest, stats
+from flocklens.operators import hashtags, ingest, reach, stats
 from flocklens.sources import feed
-from flocklens.sources.tables import read_table, work_path
+from flocklens.sources.tables import read_table, stored, work_path
 
 
 def flatten_statuses(spark: SparkSession, root: str) -> DataFrame:
@@ -43,6 +43,27 @@ def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
     return stats.heavy_hitter_tags(read_table(spark, root, "statuses"))
 
 
+def hashtags_used_together(
+    spark: SparkSession, root: str, min_support: float = 0.001, min_confidence: float = 0.5, out: str | None = None
+) -> DataFrame:
+    """Rules of the kind "statuses with these tags mostly carry that one too".
+
+    All frequent tag sets and their counts are written to ``<out>/sets``, the rules to ``<out>/rules``.
+    """
+    out = out or work_path(spark, "hashtags_used_together")
+    baskets = stored(hashtags.tag_baskets(read_table(spark, root, "statuses")), "tag-baskets")
+    n = baskets.count()
+    hashtags.frequent_tag_sets(baskets, n, min_support).write.parquet(f"{out}/sets")
+    hashtags.tag_rules(spark.read.parquet(f"{out}/sets"), n, min_confidence).write.parquet(f"{out}/rules")
+    return spark.read.parquet(f"{out}/rules")
+
+
+def mention_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How large each mentioned account was known to be when it was mentioned."""
+    statuses = read_table(spark, root, "statuses")
+    return reach.latest_before(reach.mentions(statuses), reach.follower_sightings(statuses, read_table(spark, root, "profiles")))
+
+
 def ingest_feed_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse raw feed lines; write valid statuses, quarantined lines and delete notices.
 
@@ -172,3 +193,17 @@ WITH {FEED_STATUSES_CTE_SQL}
 SELECT file_name, line_no, status_id, created_at, lang, text, "user", entities
 FROM parsed WHERE status_id IS NOT NULL AND created_at IS NOT NULL
 """
+
+MENTION_REACH_SQL = """
+WITH asked AS (
+  SELECT status_id, m.id AS mentioned_id, min(created_at) AS posted_at
+  FROM (SELECT status_id, created_at, unnest(entities.user_mentions) AS m FROM statuses) WHERE m.id IS NOT NULL GROUP BY ALL
+), seen AS (
+  SELECT "user".id AS userid, created_at AS seen_at, "user".followers_count AS followers_count FROM statuses
+  UNION ALL SELECT userid, fetched_at, followers_count FROM profiles
+), known AS (
+  SELECT userid, seen_at, max(followers_count) AS followers_count FROM seen WHERE followers_count IS NOT NULL GROUP BY ALL
+)
+SELECT status_id, mentioned_id, posted_at, k.seen_at, k.followers_count
+FROM asked a ASOF LEFT JOIN known k ON a.mentioned_id = k.userid AND a.posted_at >= k.seen_at
+"""

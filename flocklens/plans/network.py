@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flocklens.operators import audience
+from flocklens.operators import audience, cores, distance
 from flocklens.operators import influence as infl
 from flocklens.sources.tables import read_table
 
@@ -17,6 +17,16 @@ def follower_overlap_between_authors(spark: SparkSession, root: str, k: int = 10
     return audience.closest_audiences(read_table(spark, root, "follows"), read_table(spark, root, "tweets").select("userid"), k)
 
 
+def crawl_distance(spark: SparkSession, root: str) -> DataFrame:
+    """How many rounds of fetching followers each user is away from the stored authors, and the nearest of them."""
+    return distance.crawl_distance(read_table(spark, root, "follows"), read_table(spark, root, "tweets").select("userid"))
+
+
+def core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """How firmly each user is tied into a circle of mutual links, of either direction."""
+    return cores.core_numbers(read_table(spark, root, "follows"))
+
+
 FOLLOWER_OVERLAP_SQL = """
 WITH links AS (
   SELECT DISTINCT follower_id AS u, followee_id AS a FROM follows

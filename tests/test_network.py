@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from flocklens.operators.audience import closest_audiences
+from flocklens.operators.cores import core_numbers
+from flocklens.operators.distance import crawl_distance
 from flocklens.operators.influence import influence
 from flocklens.plans import network as nj
 from tests.conftest import assert_same_rows, duck_for
@@ -81,3 +83,63 @@ def test_closest_audiences(spark, paired):
 def test_follower_overlap_matches_sql(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     assert_same_rows(nj.follower_overlap_between_authors(spark, root), duck_for(root), nj.FOLLOWER_OVERLAP_SQL)
+
+
+def hops_by_search(rows, starts):
+    found = {a: (0, a) for a in starts}
+    frontier, hops = dict(found), 0
+    while frontier:
+        hops, last = hops + 1, frontier
+        frontier = {}
+        for u, v in rows:
+            if v in last and u not in found:
+                frontier[u] = min(frontier.get(u, (hops, last[v][1])), (hops, last[v][1]))
+        found |= frontier
+    return sorted((u, h, a) for u, (h, a) in found.items())
+
+
+def test_crawl_distance(spark):
+    rng = random.Random(9)
+    rows = [(rng.randrange(300), rng.randrange(300)) for _ in range(330)] + [(1000 + i, 1001 + i) for i in range(24)] + [(4, 4)]
+    starts = [3, 3, 8, 200, 1024, 5555]
+    got = crawl_distance(spark.createDataFrame(rows + rows[:9], FOLLOWS), spark.createDataFrame([(a,) for a in starts], "userid long")).collect()
+    assert sorted(map(tuple, got)) == hops_by_search(rows, starts)
+    assert crawl_distance(spark.createDataFrame([], FOLLOWS), spark.createDataFrame([], "userid long")).count() == 0
+
+
+def cores_by_peeling(rows):
+    near = {u: set() for r in rows for u in r}
+    for u, v in rows:
+        if u != v:
+            near[u].add(v)
+            near[v].add(u)
+    core, k = {}, 0
+    while near:
+        u = min(near, key=lambda x: len(near[x]))
+        k = max(k, len(near[u]))
+        core[u] = k
+        for v in near.pop(u):
+            near[v].discard(u)
+    return core
+
+
+@pytest.mark.parametrize("rows", [
+    random_follows(random.Random(3), 80, 300),
+    [(u, v) for u in range(7) for v in range(u)] + [(6, 20), (20, 21), (21, 22), (30, 30)] + [(40, 50 + i) for i in range(9)],
+])
+def test_core_numbers(spark, rows):
+    got = {r.userid: r.core for r in core_numbers(spark.createDataFrame(rows + rows[:5], FOLLOWS)).collect()}
+    assert got == cores_by_peeling(rows)
+
+
+def test_core_numbers_of_the_whole_table(spark, sf001):
+    rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/follows.parquet").select("follower_id", "followee_id").collect()]
+    assert {r.userid: r.core for r in nj.core_numbers(spark, sf001).collect()} == cores_by_peeling(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_crawl_distance_of_the_tables(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    follows = [tuple(r) for r in spark.read.parquet(f"{root}/follows.parquet").select("follower_id", "followee_id").collect()]
+    starts = [r.userid for r in spark.read.parquet(f"{root}/tweets.parquet").select("userid").collect()]
+    assert sorted(map(tuple, nj.crawl_distance(spark, root).collect())) == hops_by_search(follows, starts)
