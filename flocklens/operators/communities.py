@@ -49,6 +49,29 @@ def sweep_summary(labels_by_epsilon: DataFrame) -> DataFrame:
     )
 
 
+def community_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``(before_id, after_id, before_size, after_size, shared)``: which communities of two runs have members in common.
+
+    Both sides are ``(community_id, userid)``, best as written tables.  A community without a common member
+    on the other side has one row, with null there and 0 in ``shared``.
+    """
+    one = before.select("userid", F.col("community_id").alias("before_id"))
+    two = after.select("userid", F.col("community_id").alias("after_id"))
+    both = F.count_if(F.col("before_id").isNotNull() & F.col("after_id").isNotNull())
+    pairs = one.join(two, "userid", "full").groupBy("before_id", "after_id").agg(both.alias("shared"))
+    # Members who are in no community of the other run make a row of their own; it only counts if it is all there is.
+    sizes = lambda side, name: community_sizes(side).select(F.col("community_id").alias(f"{name}_id"), F.col("size").alias(f"{name}_size"))
+    matched = stored(pairs, "community-pairs")
+    found = matched.where("shared > 0")
+    alone = matched.where("shared = 0").join(found.select("before_id").distinct(), "before_id", "left_anti").join(
+        found.select("after_id").distinct(), "after_id", "left_anti"
+    )
+    rows = found.unionByName(alone)
+    return rows.join(sizes(before, "before"), "before_id", "left").join(sizes(after, "after"), "after_id", "left").select(
+        "before_id", "after_id", "before_size", "after_size", "shared"
+    )
+
+
 def member_statuses(membership: DataFrame, userdata: DataFrame) -> DataFrame:
     """``(community_id, userid, _id, status)``: every stored status of every member.
 

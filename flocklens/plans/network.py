@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flocklens.operators import audience, cores, distance
+from flocklens.operators import audience, communities, cores, distance, graph, suggestions
 from flocklens.operators import influence as infl
-from flocklens.sources.tables import read_table
+from flocklens.operators.enrich import enrich_followers
+from flocklens.sources.collections import tweets_storage_form
+from flocklens.sources.tables import read_table, stored
 
 
 def influential_users(spark: SparkSession, root: str) -> DataFrame:
@@ -27,6 +29,23 @@ def core_numbers(spark: SparkSession, root: str) -> DataFrame:
     return cores.core_numbers(read_table(spark, root, "follows"))
 
 
+def whom_to_follow(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every user who follows somebody, k more accounts that it may want to follow."""
+    return suggestions.whom_to_follow(read_table(spark, root, "follows"), k)
+
+
+def community_changes(spark: SparkSession, root: str, epsilon: float = graph.DEFAULT_EPSILON) -> DataFrame:
+    """Whether the follower communities hold once missing follower lists are filled."""
+    tweets = read_table(spark, root, "tweets")
+    filled = stored(tweets_storage_form(enrich_followers(tweets, read_table(spark, root, "follows"))), "tweets-enriched")
+
+    def members(of: DataFrame, name: str) -> DataFrame:
+        labels = graph.detect_communities(graph.undirected_edges(graph.follower_edges(of)), epsilon=epsilon)
+        return stored(communities.community_membership(stored(labels, f"labels-{name}")), f"members-{name}")
+
+    return communities.community_changes(members(tweets, "before"), members(filled, "after"))
+
+
 FOLLOWER_OVERLAP_SQL = """
 WITH links AS (
   SELECT DISTINCT follower_id AS u, followee_id AS a FROM follows

@@ -9,7 +9,10 @@ import pytest
 from flocklens.operators.audience import closest_audiences
 from flocklens.operators.cores import core_numbers
 from flocklens.operators.distance import crawl_distance
+from flocklens.operators.communities import community_changes
 from flocklens.operators.influence import influence
+from flocklens.operators.suggestions import whom_to_follow
+from flocklens.plans import graph as gj
 from flocklens.plans import network as nj
 from tests.conftest import assert_same_rows, duck_for
 
@@ -143,3 +146,58 @@ def test_crawl_distance_of_the_tables(spark, data_root, folder):
     follows = [tuple(r) for r in spark.read.parquet(f"{root}/follows.parquet").select("follower_id", "followee_id").collect()]
     starts = [r.userid for r in spark.read.parquet(f"{root}/tweets.parquet").select("userid").collect()]
     assert sorted(map(tuple, nj.crawl_distance(spark, root).collect())) == hops_by_search(follows, starts)
+
+
+def test_suggestions_beat_the_most_followed_accounts(spark, data_root):
+    """Of links taken away, the suggestions bring back more than lists of the most-followed accounts do."""
+    rows = spark.read.parquet(f"{data_root}/sf0.01/follows.parquet").select("follower_id", "followee_id").collect()
+    links = sorted({tuple(r) for r in rows if r[0] != r[1]})
+    taken = set(random.Random(1).sample(links, len(links) // 10))
+    left = [x for x in links if x not in taken]
+    follows, fans = {}, {}
+    for u, v in left:
+        follows.setdefault(u, set()).add(v)
+        fans[v] = fans.get(v, 0) + 1
+    popular = sorted(fans, key=lambda v: (-fans[v], v))
+    got = {}
+    for r in whom_to_follow(spark.createDataFrame(left, FOLLOWS)).orderBy("userid", "rank").collect():
+        got.setdefault(r.userid, []).append((r.rank, r.suggested_id, r.score))
+    assert got.keys() == follows.keys()
+    found = plain = 0
+    for u, rows in got.items():
+        ids = [v for _, v, _ in rows]
+        assert [r for r, _, _ in rows] == list(range(1, 11)) and len(set(ids)) == 10
+        assert not follows[u] & set(ids) and u not in ids and fans.keys() >= set(ids)
+        assert all(a[2] >= b[2] for a, b in zip(rows, rows[1:]))
+        found += len({(u, v) for v in ids} & taken)
+        plain += len({(u, v) for v in [v for v in popular if v != u and v not in follows[u]][:10]} & taken)
+    assert found > 2 * plain
+
+
+def test_short_suggestion_lists_take_whoever_is_left(spark):
+    """With few accounts about, everyone is suggested all that it neither is nor follows, also who follows nearly all."""
+    rows = [(0, v) for v in range(1, 9)] + [(u, (u * 3) % 9) for u in range(9)] + [(20, 9), (20, 20), (21, 21)]
+    got = {}
+    for r in whom_to_follow(spark.createDataFrame(rows, FOLLOWS), 4).collect():
+        got.setdefault(r.userid, set()).add(r.suggested_id)
+    links = {(u, v) for u, v in rows if u != v}
+    followed = {v for _, v in links}
+    assert got.keys() == {u for u, _ in links if followed - {u} - {v for w, v in links if w == u}}
+    for u, ids in got.items():
+        left = followed - {u} - {v for w, v in links if w == u}
+        assert ids <= left and len(ids) == min(4, len(left))
+
+
+def test_community_changes(spark):
+    side = lambda groups: spark.createDataFrame([(min(g), u) for g in groups for u in g], "community_id long, userid long")
+    before, after = [{1, 2, 3, 4}, {5, 6}, {7, 8, 9}, {20, 21}], [{1, 2}, {3, 4, 5, 6}, {7, 8, 9}, {30, 31, 32}]
+    got = sorted(map(tuple, community_changes(side(before), side(after)).collect()), key=repr)
+    want = [(min(b), min(a), len(b), len(a), len(a & b)) for b in before for a in after if a & b] + [(20, None, 2, None, 0), (None, 30, None, 3, 0)]
+    assert got == sorted(want, key=repr)
+
+
+def test_community_changes_of_the_tables(spark, sf001):
+    before = {r.community_id: r.size for r in gj.community_members(spark, sf001).collect()}
+    rows = nj.community_changes(spark, sf001).collect()
+    assert {r.before_id: r.before_size for r in rows if r.before_id is not None} == before
+    assert all(sum(r.shared for r in rows if r.before_id == b) <= size for b, size in before.items())
