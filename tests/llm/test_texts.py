@@ -35,6 +35,45 @@ def test_repeated_short_lines_go_with_their_passage(make_docs):
     assert got == {i: (t, 0) for i, t in rows} | cut
 
 
+def repeated_lines(rows, least_words=20):
+    """Line numbers per document that lie in a run of lines seen before, from every run of at least ``least_words`` words."""
+    seen, found = {}, {}
+    for doc_id, lines in rows:
+        gone = found[doc_id] = set()
+        for a in range(len(lines)):
+            words, b = 0, a
+            while b < len(lines) and words < least_words:
+                words += len(lines[b].split())
+                b += 1
+            if words >= least_words:
+                first, end = seen.setdefault(tuple(lines[a:b]), (doc_id, b))
+                if first != doc_id or a >= end:
+                    gone.update(range(a, b))
+    return found
+
+
+def test_passages_planted_among_other_lines(make_docs):
+    """Whole outputs against a search over all runs of lines; a passage is only missed if no chunk lies whole inside it."""
+    rng = random.Random(21)
+    passages = [[sentence(rng, w) for _ in range(n)] for w, n in [(12, 5), (7, 9), (60, 1), (25, 3), (18, 4), (5, 14)] * 6]
+    rows = []
+    for k in range(240):
+        lines = [sentence(rng, rng.randrange(4, 40)) for _ in range(rng.randrange(1, 6))]
+        for p in rng.sample(passages, rng.randrange(3)):
+            at = rng.randrange(len(lines) + 1)
+            lines[at:at] = p
+        rows.append((k, lines))
+    want = repeated_lines(rows)
+    missed = wrong = total = 0
+    for r in line_dedup.remove_repeated_passages(make_docs([(i, "\n".join(lines)) for i, lines in rows])).collect():
+        lines = rows[r.doc_id][1]
+        kept, all_kept = r.text.split("\n") if r.text else [], [x for i, x in enumerate(lines) if i not in want[r.doc_id]]
+        total += len(want[r.doc_id])
+        missed += len(set(kept) - set(all_kept))
+        wrong += len(set(all_kept) - set(kept))
+    assert total > 400 and wrong == 0 and missed <= 0.02 * total
+
+
 @pytest.mark.parametrize("html, text", [
     ("", ""), ("<p>a<p>b <b>c</b>", "a\n\nb c"), ("<ul><li>x<li>y</ul>", "- x\n- y"), ("<ol start=3><li>x<li>y</ol>", "3. x\n4. y"),
     ("<table><tr><th>ab<th>c<tr><td>d<td>e</table>", "ab  c\nd   e"), ("a<script>b</script><p style='display:none'>c</p><div hidden>d</div>&amp;", "a&"),
