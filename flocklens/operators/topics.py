@@ -121,6 +121,8 @@ def topic_shares(model: LDAModel, tokens: DataFrame, terms: list[str], keep: lis
 
 # Count rows in one block of a community's documents, and in one partition of blocks.
 BLOCK_ROWS, PARTITION_ROWS = 50_000, 2_000_000
+# Iterations from one written set of term weights to the next.
+WRITTEN_EVERY = 5
 
 
 def _document_blocks(counts: DataFrame, vocabularies: DataFrame, doc_counts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
@@ -159,18 +161,18 @@ def _document_blocks(counts: DataFrame, vocabularies: DataFrame, doc_counts: Dat
 
 
 def _iteration(step: int, seed: int):
-    """Per block: its community's term weights ``l``, and what its mini-batch adds to them, ``s``."""
+    """What the mini-batches of a task's blocks add to the term weights of their communities, one row per community."""
     def run(batches):
+        part, held = [], 0
         for pdf in batches:
-            part, held = [], 0
             for r in pdf.itertuples(index=False):
                 part.append(r)
                 held += len(r.terms) + r.vocab_size
                 if held > BLOCK_ROWS:
                     yield report(part)
                     part, held = [], 0
-            if part:
-                yield report(part)
+        if part:
+            yield report(part)
 
     def report(rows: list) -> pd.DataFrame:
         own = [[seed, r.community_id % 2**64] for r in rows]
@@ -182,21 +184,43 @@ def _iteration(step: int, seed: int):
             [(w, np.asarray(r.sizes), np.asarray(r.terms), np.asarray(r.counts), [*o, step, r.block]) for r, w, o in zip(rows, weights, own)],
             SUBSAMPLING_RATE,
         )
-        lengths = [len(w) for w in weights]
-        # The mini-batch stands for the whole community.
-        scale = np.repeat([r.n_docs / np.ceil(SUBSAMPLING_RATE * r.n_docs) for r in rows], lengths)
-        each = lambda values: np.repeat(np.array(values, dtype=np.int64), lengths)
-        return pd.DataFrame({
-            "community_id": each([r.community_id for r in rows]), "blocks": each([r.blocks for r in rows]),
-            "term_index": np.concatenate([np.arange(n) for n in lengths]), "drawn": each(drawn),
-            **{f"l{i}": c for i, c in enumerate(np.concatenate(weights).T)},
-            **{f"s{i}": c for i, c in enumerate((found * scale[:, None]).T)},
-        })
+        sums = {}
+        for r, w, s, n in zip(rows, weights, np.split(found, np.cumsum([len(w) for w in weights])[:-1]), drawn):
+            known = sums.setdefault(r.community_id, [r.blocks, 0, None, 0.0])
+            known[1] += n
+            # The first block passes the present weights on.
+            known[2] = w.ravel() if r.block == 0 else known[2]
+            # The mini-batch stands for the whole community.
+            known[3] = known[3] + s.ravel() * (r.n_docs / np.ceil(SUBSAMPLING_RATE * r.n_docs))
+        return pd.DataFrame([(c, *values) for c, values in sums.items()], columns=["community_id", "blocks", "drawn", "weights", "found"])
 
     return run
 
 
-_REPORT = "community_id long, blocks int, term_index int, drawn long, " + ", ".join(f"{c}{i} double" for c in "ls" for i in range(NUM_TOPICS))
+def _update(step: int):
+    """New term weights from the reports on each community, which come one after another."""
+    rate = (LEARNING_OFFSET + step) ** -LEARNING_DECAY
+
+    def run(batches):
+        current = None
+        for pdf in batches:
+            done = []
+            for r in pdf.itertuples(index=False):
+                if current is None or current[0] != r.community_id:
+                    done += [current] if current else []
+                    current = [r.community_id, r.blocks, 0, None, 0.0]
+                current[2] += r.drawn
+                current[3] = r.weights if r.weights is not None else current[3]
+                current[4] = current[4] + r.found
+            yield updated(done)
+        if current:
+            yield updated([current])
+
+    def updated(rows: list) -> pd.DataFrame:
+        new = [(c, blocks, (1 - rate) * w + rate * (1 / NUM_TOPICS + found) if drawn else w) for c, blocks, drawn, w, found in rows]
+        return pd.DataFrame(new, columns=["community_id", "blocks", "weights"])
+
+    return run
 
 
 def _describe(batches):
@@ -219,28 +243,24 @@ def fit_group_topics(counts: DataFrame, vocabularies: DataFrame, doc_counts: Dat
 
     All communities, whatever their size, go through the same iterations
     together.  Each iteration sends the communities' term weights (bounded by
-    the vocabulary size) to their blocks of documents and adds up the blocks'
-    reports per term; the documents themselves stay where they are.
+    the vocabulary size) to their blocks of documents, adds up the blocks'
+    reports within each task, and then per community; the documents themselves stay where they
+    are.  The weights are written every few iterations, which a lost executor then costs at most.
     """
-    blocks, weights, n = _document_blocks(counts, vocabularies, doc_counts)
+    blocks, sizes, n = _document_blocks(counts, vocabularies, doc_counts)
     blocks = blocks.persist()
-    weights = weights.withColumn("weights", F.lit(None).cast("array<double>"))
+    weights = sizes.withColumn("weights", F.lit(None).cast("array<double>"))
     try:
         for step in range(1, MAX_ITER + 1):
-            rate = (LEARNING_OFFSET + step) ** -LEARNING_DECAY
             sent = weights.select("community_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "weights")
-            reports = blocks.join(sent, ["community_id", "block"]).mapInPandas(_iteration(step, seed), _REPORT)
-            updated = [
-                F.when(F.sum("drawn") > 0, (1 - rate) * F.max(f"l{i}") + rate * (1 / NUM_TOPICS + F.sum(f"s{i}"))).otherwise(F.max(f"l{i}"))
-                for i in range(NUM_TOPICS)
-            ]
-            terms = reports.groupBy("community_id", "blocks", "term_index").agg(F.array(*updated).alias("w"))
-            weights = stored(
-                terms.groupBy("community_id", "blocks")
-                .agg(F.sort_array(F.collect_list(F.struct("term_index", "w"))).alias("t"))
-                .select("community_id", "blocks", F.flatten(F.col("t.w")).alias("weights")),
-                f"topic-weights-{step}",
+            reports = blocks.join(sent.hint("shuffle_hash"), ["community_id", "block"]).mapInPandas(
+                _iteration(step, seed), "community_id long, blocks int, drawn long, weights array<double>, found array<double>"
+            )
+            weights = reports.repartition(n, "community_id").sortWithinPartitions("community_id").mapInPandas(
+                _update(step), "community_id long, blocks int, weights array<double>"
             )
+            if step % WRITTEN_EVERY == 0 or step == MAX_ITER:
+                weights = stored(weights, f"topic-weights-{step}")
     finally:
         blocks.unpersist()
     described = weights.mapInPandas(_describe, "community_id long, topic int, rank int, term_index int, weight double")
