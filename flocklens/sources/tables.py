@@ -34,6 +34,12 @@ def read_collection(
     return reader.load(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, on whatever storage it lies."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def stream_source_path(path: str) -> str:
     """Path a file stream source can watch.
 

@@ -58,6 +58,14 @@ def test_append_userdata_runs_once(spark, sf001, scratch):
     assert stored.select("_id").distinct().count() == stored.count()
 
 
+def test_new_userdata_lies_beside_the_stored_rows(spark, sf001, scratch):
+    new = cj.build_userdata(spark, sf001, f"{scratch}/added")
+    added = spark.read.parquet(f"{scratch}/added")
+    assert added.count() == new.count() > 0 and added.columns == ["_id", "userid", "status", "hashtags"]
+    assert cj.build_userdata(spark, sf001, f"{scratch}/added").count() == 0
+    assert spark.read.parquet(f"{scratch}/added").count() == new.count()
+
+
 def test_upsert_twice_gives_same_table(spark, sf001, scratch):
     once = cj.upsert_userdata(spark, sf001, out=f"{scratch}/u1")
     report = cj.upsert_report(spark, sf001)
