@@ -39,7 +39,7 @@ def whom_to_follow(follows: DataFrame, k: int = 10, similar: int = SIMILAR) -> D
     looked = stored(short.select("userid", "given", F.explode(F.sequence(F.lit(1).cast("long"), F.col("links") + k + 1)).alias("place")), "suggestion-places")
     taken = links.unionAll(learned.select("userid", "suggested_id")).withColumnRenamed("followee_id", "suggested_id")
     filling = looked.join(popular, "place").where("userid <> suggested_id").join(taken, ["userid", "suggested_id"], "left_anti")
-    rank = F.col("given") + F.row_number().over(Window.partitionBy("userid").orderBy("place"))
+    rank = (F.col("given") + F.row_number().over(Window.partitionBy("userid").orderBy("place"))).cast("int")
     filled = filling.select("userid", rank.alias("rank"), "suggested_id", F.lit(0.0).alias("score")).where(F.col("rank") <= k)
     return learned.select("userid", "rank", "suggested_id", "score").unionAll(filled)
 
