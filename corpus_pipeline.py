@@ -22,9 +22,8 @@ def _with_lengths(docs: DataFrame, columns: list[str]) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    scores = quality.quality_scores(docs, model, F.col("source"), F.col("lang"))
-    rejected = stored(scores.where("not keep").select("doc_id").distinct(), "pipeline-rejected")
-    return docs.join(small_side(rejected), "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "text", "source", "lang")  # judged row by row, whatever their ids
+    return quality.quality_scores(rows, model, F.col("source"), F.col("lang"), id_col="doc").where("keep").select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from flocklens.llm.shared import WordHasher, char_class, mix, stored, text_slices
 from flocklens.sources.tables import read_table
@@ -22,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WINDOWS_AT_ONCE = 300_000
 WORD_BYTES = bytes(range(0x30, 0x3A)) + bytes(range(0x41, 0x5B)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100))
 SPANS = "array<struct<first:int,last:int,start:int,end:int>>"
-FOUND = f"_row long, _words long, _spans {SPANS}, _items array<string>"
+FOUND = f"_words long, _spans {SPANS}, _items array<string>"
 
 
 def _window_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -126,20 +127,12 @@ def _scan(windows):
     return run
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", n: int = 10) -> DataFrame:
-    """``(id_col, n_words, n_hit, items, spans)`` for every row of ``docs``.
+def _with_hits(docs: DataFrame, row: Column, text: Column, items: DataFrame, n: int) -> DataFrame:
+    """``(_row, _words, _spans, _items)`` for every row of ``docs``; ``row`` may be any column and need not be unique.
 
-    Words are runs of ASCII letters and digits and of all non-ASCII
-    characters, with ``A-Z`` lower-cased.  A window is ``n`` consecutive words
-    of a benchmark item, or the whole item if it is shorter; a document word
-    inside any occurrence of a window is hit.  ``items`` are the sorted ids, as
-    strings, of the items that occur, ``spans`` the hit stretches as word numbers
-    and character positions.  Null texts have no words.  The windows of an item
-    without an id hit words but are not listed.  Rows are never merged or dropped,
-    and other columns are ignored.
+    ``items`` has the benchmark's ``item`` ids and ``text``.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text"))
     windows = stored(
         items.mapInArrow(_benchmark_windows(n), "item string, size int, hash long, words binary")
         .groupBy("size", "hash", "words").agg(F.collect_set("item").alias("items")),
@@ -147,47 +140,61 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     )
     rounds = max(1, -(-windows.count() // WINDOWS_AT_ONCE))
     empty = F.lit(None)
-    state = docs.select(
-        F.col(id_col).cast("long").alias("_row"), F.col(text_col).cast("string").alias("_text"),
-        empty.cast(SPANS).alias("_spans"), empty.cast("array<string>").alias("_items"),
-    )
+    state = docs.select(row.alias("_row"), text.cast("string").alias("_text"), empty.cast(SPANS).alias("_spans"), empty.cast("array<string>").alias("_items"))
     if rounds > 1:  # later rounds add to the rows of the earlier ones, which need a number of their own
         state = state.withColumns({"_id": F.col("_row"), "_row": F.monotonically_increasing_id()})
         state = stored(state, "benchmark-documents")
+    schema = StructType([StructField("_row", state.schema["_row"].dataType), *StructType.fromDDL(FOUND)])
     for k in range(rounds):
         block = windows.where(F.pmod("hash", F.lit(rounds)) == k).select("size", "words", "items").collect()
         held = spark.sparkContext.broadcast([(r["size"], bytes(r["words"]), list(r["items"])) for r in block])
-        found = state.select("_row", "_text", "_spans", "_items").mapInArrow(_scan(held), FOUND)
+        found = state.select("_row", "_text", "_spans", "_items").mapInArrow(_scan(held), schema)
         if rounds > 1:
             found = stored(found, "benchmark-found")
             state = state.drop("_spans", "_items").join(found.select("_row", "_spans", "_items"), "_row")
     if rounds > 1:
-        found = found.join(state.select("_row", "_id"), "_row").withColumn("_row", F.col("_id"))
-    return found.select(
-        F.col("_row").alias(id_col), F.col("_words").alias("n_words"),
-        F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1).alias("n_hit"),
-        F.col("_items").alias("items"), F.col("_spans").alias("spans"),
+        found = found.join(state.select("_row", "_id"), "_row").withColumn("_row", F.col("_id")).drop("_id")
+    return found
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", n: int = 10) -> DataFrame:
+    """``(id_col, n_words, n_hit, items, spans)`` for every row of ``docs``.
+
+    Words are runs of ASCII letters and digits and of all non-ASCII
+    characters, with ``A-Z`` lower-cased.  A window is ``n`` consecutive words
+    of a benchmark item, or the whole item if it is shorter; a document word
+    inside any occurrence of a window is hit.  ``items`` are the sorted ids, as
+    strings, of the items that occur, ``spans`` the hit stretches as word numbers
+    and character positions.  Null texts have no words.  The windows of an item
+    without an id hit words but are not listed.  Rows are never merged or dropped,
+    and other columns are ignored.
+    """
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text"))
+    return _with_hits(docs, F.col(id_col), F.col(text_col), items, n).select(
+        F.col("_row").alias(id_col), F.col("_words").alias("n_words"), _hit_words().alias("n_hit"), F.col("_items").alias("items"), F.col("_spans").alias("spans"),
     )
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, drop_share: float = 0.5, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def _hit_words() -> Column:
+    return F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame, drop_share: float = 0.5, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", n: int = 10) -> DataFrame:
     """``docs`` without benchmark passages, in its own columns.
 
     Hit stretches are cut out of the text; a document of which more than
     ``drop_share`` of the words are hit goes as a whole.  Other documents stay as
-    they are.  ``id_col`` must be unique; rows without an id are left unscanned.
+    they are.  Each row is judged by its own text, so ids may repeat or be missing.
     """
-    hits = benchmark_hits(docs, benchmark, id_col, text_col, **options).where("n_hit > 0")
-    hits = stored(hits.select(F.col(id_col).alias("_hit_id"), (F.col("n_hit") / F.col("n_words")).alias("_share"), F.col("spans").alias("_spans")), "benchmark-hits")
-    doc = docs.select(F.struct("*").alias("doc"))  # keeps any column names apart from ours
-    text, spans = F.col("doc")[text_col], F.col("_spans")
-    joined = doc.join(hits, F.col("doc")[id_col] == F.col("_hit_id"), "left").where(F.coalesce("_share", F.lit(0.0)) <= drop_share)
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text"))
+    found = _with_hits(docs, F.struct("*"), F.col(text_col), items, n)
+    text, spans = F.col("_row")[text_col], F.col("_spans")
     # What stays is the text between one stretch's end and the next one's start.
     begins = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"]))
     stops = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.length(text)))
     rest = F.transform(F.arrays_zip(begins.alias("b"), stops.alias("s")), lambda x: F.substring(text, x["b"] + 1, x["s"] - x["b"]))
-    cleaned = F.when(spans.isNull(), text).otherwise(F.array_join(rest, ""))
-    return joined.select(*[(cleaned if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns])
+    cleaned = F.when(F.size(spans) == 0, text).otherwise(F.array_join(rest, ""))
+    return found.where(_hit_words() <= drop_share * F.col("_words")).select(*[(cleaned if c == text_col else F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def contamination(spark: SparkSession, root: str) -> DataFrame:

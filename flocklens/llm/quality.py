@@ -21,6 +21,7 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flocklens.llm.shared import WordHasher, char_class, mix, small_side, stored, text_slices
 from flocklens.sources.tables import read_table
@@ -229,14 +230,16 @@ def quality_scores(docs: DataFrame, model: Classifier | None, host: Column, path
     ``p`` is the probability that the text is good and not toxic, ``posterior`` the
     same after the evidence of its site.  Without a model everything is kept with
     null scores.  A null text is judged as an empty one; null hosts or paths form
-    a site of their own.  Repeated rows keep a result row each.
+    a site of their own.  Repeated rows keep a result row each.  ``id_col`` may be
+    any column, also a whole row as a struct.
     """
     rows = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("id"), host.cast("string").alias("host"), path.cast("string").alias("path"))
     none = F.lit(None).cast("double")
     if model is None:
         return rows.select(F.col("id").alias(id_col), *[none.alias(c) for c in ("p", "host_rate", "path_rate", "posterior")], F.lit(True).alias("keep"))
     held = docs.sparkSession.sparkContext.broadcast(model)
-    scored = stored(rows.mapInArrow(_scored(held), f"id {dict(rows.dtypes)['id']}, host string, path string, p double"), "quality-scores")
+    schema = StructType([rows.schema["id"], *StructType.fromDDL("host string, path string, p double")])
+    scored = stored(rows.mapInArrow(_scored(held), schema), "quality-scores")
     sites = small_side(stored(site_posteriors(scored), "quality-sites"))
     logit = lambda p: F.log(F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6)) / (1 - F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))))
     evidence = logit(F.col("p")) + logit(F.col("path_rate")) - logit(F.col("rate"))

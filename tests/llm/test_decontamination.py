@@ -50,3 +50,13 @@ def test_passages_are_cut_out(spark, make_docs):
     assert {r.doc_id: r.text for r in clean.collect()} == {1: f"{before} . {after}", 3: before, 4: None}
     none = spark.createDataFrame([], "item_id long, text string")
     assert dc.decontaminate(docs, none).count() == 4
+
+
+@pytest.mark.parametrize("at_once", [300_000, 5])
+def test_rows_with_missing_or_shared_ids_are_cut_by_their_own_text(spark, make_docs, at_once, monkeypatch):
+    monkeypatch.setattr(dc, "WINDOWS_AT_ONCE", at_once)
+    rng = random.Random(14)
+    passage, own, other = sentence(rng, 20), sentence(rng, 30), sentence(rng, 40)
+    docs = make_docs([(None, f"{own} {passage}"), (1, f"{other} {passage}"), (1, own), (2, own), (2, own), (None, None), (None, passage)])
+    clean = dc.decontaminate(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert sorted(((r.doc_id, r.text) for r in clean.collect()), key=repr) == sorted([(None, f"{own} "), (1, f"{other} "), (1, own), (2, own), (2, own), (None, None)], key=repr)

@@ -121,3 +121,24 @@ def test_quality_on_held_out_documents(spark, sf001):
     assert scores.count() == docs.count()
     assert sum(r.keep for r in rows if r.quality and not r.toxic) >= 0.95 * sum(1 for r in rows if r.quality and not r.toxic)
     assert sum(not r.keep for r in rows if not r.quality) >= 0.7 * sum(1 for r in rows if not r.quality)
+
+
+def test_toxic_documents_are_rejected(spark, data_root):
+    """Held-out toxic documents in all languages, from labels enough to learn each language's words."""
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    held_out = docs.join(labels.where("doc_id % 4 = 0 and quality = 1"), "doc_id")
+    scores = quality.quality_scores(held_out, quality.fit_on_labels(docs, labels.where("doc_id % 4 != 0")), F.col("source"), F.col("lang"))
+    kept = {r.toxic: r.kept for r in scores.join(labels, "doc_id").groupBy("toxic").agg(F.avg(F.col("keep").cast("int")).alias("kept")).collect()}
+    assert kept[1] <= 0.1 and kept[0] >= 0.98
+
+
+def test_quality_of_odd_rows(spark, make_docs, odd_texts):
+    docs = make_docs([*enumerate(odd_texts), (None, "x"), (3, "word"), (3, "word")])
+    labelled = spark.createDataFrame([("fine words here", True, None), ("||| ###", False, False), (None, None, True), ("", False, None)] * 9, "text string, good boolean, toxic boolean")
+    model = quality.fit_classifier(labelled)
+    for table in (docs, docs.limit(0)):
+        rows = quality.quality_scores(table, model, F.col("source"), F.col("lang")).collect()
+        assert len(rows) == table.count() and all(0 <= r.posterior <= 1 for r in rows)
+    assert quality.fit_classifier(labelled.where("good")) is None
+    assert all(r.keep for r in quality.quality_scores(docs, None, F.col("source"), F.col("lang")).collect())
