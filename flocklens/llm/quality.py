@@ -130,14 +130,17 @@ class Classifier:
         return good * (1 - toxic)
 
 
-def _telling_terms(rows: DataFrame, label: str, least: int) -> list[str]:
-    """The ``TERMS`` terms whose presence says most about ``label`` (0 or 1), by chi-square."""
-    total = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(label).alias("rate")).first()
-    n, rate = F.lit(float(total["n"])), F.lit(total["rate"])
-    uses = rows.select(label, F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum(label).alias("hits"))
-    spread = F.col("df") * rate * (1 - rate) * (1 - F.col("df") / n)
-    best = uses.where((F.col("df") >= least) & (F.col("df") < n)).withColumn("chi", (F.col("hits") - F.col("df") * rate) ** 2 / spread)
-    return [r["term"] for r in best.orderBy(F.desc("chi"), "term").limit(TERMS).collect()]
+def _term_uses(rows: DataFrame, least: int) -> DataFrame:
+    """``(term, df, good, toxic)``: how many texts have a term, and how many of them have each label."""
+    uses = rows.select("good", "toxic", F.explode("terms").alias("term")).groupBy("term")
+    return stored(uses.agg(F.count(F.lit(1)).alias("df"), F.sum("good").alias("good"), F.sum("toxic").alias("toxic")).where(F.col("df") >= least), "quality-terms")
+
+
+def _telling_terms(uses: DataFrame, label: str, n: int, rate: float) -> list[str]:
+    """The ``TERMS`` terms whose presence says most about ``label``, by chi-square; of ``n`` texts a share of ``rate`` has it."""
+    df = F.col("df")
+    chi = (F.col(label) - df * rate) ** 2 / (df * (rate * (1 - rate)) * (1 - df / n))
+    return [r["term"] for r in uses.where(df < n).orderBy(F.desc(chi), "term").limit(TERMS).collect()]
 
 
 def fit_classifier(labelled: DataFrame, text_col: str = "text", good_col: str = "good", toxic_col: str = "toxic") -> Classifier | None:
@@ -151,12 +154,12 @@ def fit_classifier(labelled: DataFrame, text_col: str = "text", good_col: str =
         F.col(text_col).cast("string").alias("text"), F.col(good_col).cast("double").alias("good"), F.coalesce(F.col(toxic_col).cast("double"), F.lit(0.0)).alias("toxic")
     )
     rows = stored(rows.mapInArrow(_features, "good double, toxic double, terms array<string>, shape array<double>"), "quality-features")
-    seen = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("good").alias("good"), F.count_distinct("toxic").alias("toxic")).first()
-    if seen["good"] < 2:
+    seen = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("good").alias("good"), F.avg("toxic").alias("toxic")).first()
+    if not seen["n"] or seen["good"] in (0, 1):
         return None
-    least = min(MIN_DOCUMENTS, max(1, seen["n"] // 50))
-    labels = [label for label in ("good", "toxic") if seen[label] > 1]
-    chosen = {label: _telling_terms(rows, label, least) for label in labels}
+    uses = _term_uses(rows, min(MIN_DOCUMENTS, max(1, seen["n"] // 50)))
+    labels = [label for label in ("good", "toxic") if 0 < seen[label] < 1]
+    chosen = {label: _telling_terms(uses, label, seen["n"], seen[label]) for label in labels}
     vocabulary = sorted(set().union(*chosen.values()), key=lambda t: int(t) % (1 << 64))  # as unsigned numbers
     place = {t: k for k, t in enumerate(vocabulary)}
     weights, intercepts = np.zeros((len(vocabulary), 2)), np.array([0.0, -30.0])
