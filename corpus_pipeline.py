@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flocklens.llm import decontamination, line_dedup, near_duplicates, packing, quality
-from flocklens.llm.shared import small_side, stored
+from flocklens.llm.shared import join_in_place, stored
 from flocklens.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     copies = stored(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"), "pipeline-copies")
-    return docs.join(small_side(copies), "doc_id", "left_anti").select(*docs.columns)
+    return join_in_place(docs, copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

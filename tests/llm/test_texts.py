@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from flocklens.llm import fingerprints, line_dedup, quality, web_archive
+from flocklens.llm import fingerprints, line_dedup, quality, shared, web_archive
 from flocklens.llm.html_text import html_to_text
 from tests.llm.conftest import sentence
 
@@ -35,6 +35,25 @@ def test_repeated_short_lines_go_with_their_passage(make_docs):
     assert got == {i: (t, 0) for i, t in rows} | cut
 
 
+def test_only_hashes_leave_the_written_texts(make_docs, monkeypatch):
+    """However many passages repeat, no text is copied for the comparison or shuffled to be cut."""
+    rng = random.Random(13)
+    passages = [sentence(rng, 30) for _ in range(12)]
+    rows = [(k, f"{sentence(rng, 30)}\n{passages[k % 12]}\n{sentence(rng, 30)}") for k in range(60)]
+    with_text = []
+
+    def spy(df, name):
+        with_text.extend([name] if "string" in df.schema.simpleString() else [])
+        return shared.stored(df, name)
+
+    monkeypatch.setattr(shared, "BROADCAST_ROWS", 7)
+    monkeypatch.setattr(line_dedup, "stored", spy)
+    got = line_dedup.remove_repeated_passages(make_docs(rows))
+    assert with_text == ["lines-chunks"]
+    assert "hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: r.text for r in got.collect()} == {k: t if k < 12 else t.replace(passages[k % 12] + "\n", "") for k, t in rows}
+
+
 def repeated_lines(rows, least_words=20):
     """Line numbers per document that lie in a run of lines seen before, from every run of at least ``least_words`` words."""
     seen, found = {}, {}
