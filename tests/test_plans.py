@@ -1,7 +1,10 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+import time
+
 from flocklens.plans import feed as fj
 from flocklens.plans import text as tj
+from flocklens.sources.tables import stored
 
 
 def executed_plan(df) -> str:
@@ -35,3 +38,15 @@ def test_ingest_reads_only_tested_fields(spark, sf001):
 def test_stop_words_are_a_hash_set(spark, sf001):
     plan = executed_plan(tj.status_tokens(spark, sf001))
     assert "INSET" in plan
+
+
+def test_written_steps_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {str(b) for b in disk.getAllBlocks().mkString(" ").split() if b.startswith("shuffle_")}
+    before = shuffled()
+    steps = [stored(spark.range(1000).repartition(4, "id"), "plans-step") for _ in range(3)]
+    deadline = time.monotonic() + 10  # Spark deletes them in the background
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert [s.count() for s in steps] == [1000] * 3
