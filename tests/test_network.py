@@ -10,11 +10,15 @@ from flocklens.operators.audience import closest_audiences
 from flocklens.operators.cores import core_numbers
 from flocklens.operators.distance import crawl_distance
 from flocklens.operators.communities import community_changes
+from flocklens.operators.enrich import enrich_followers
+from flocklens.operators.graph import follower_edges
 from flocklens.operators.influence import influence
 from flocklens.operators.suggestions import whom_to_follow
 from flocklens.plans import graph as gj
 from flocklens.plans import network as nj
-from tests.conftest import assert_same_rows, duck_for
+from flocklens.sources.collections import tweets_storage_form
+from flocklens.sources.tables import stored
+from tests.conftest import assert_same_rows, duck_for, spark_rows
 
 FOLLOWS = "follower_id long, followee_id long"
 
@@ -196,6 +200,21 @@ def test_community_changes(spark):
     assert got == sorted(want, key=repr)
 
 
+def test_community_changes_fills_one_list_per_author(spark, sf001, monkeypatch):
+    tables = {}
+
+    def spy(df, name):
+        tables[name] = stored(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(nj, "stored", spy)
+    nj.community_changes(spark, sf001)
+    tweets, follows = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("tweets", "follows"))
+    every = tweets_storage_form(enrich_followers(tweets, follows))
+    assert tables["tweets-enriched"].count() == every.select("userid").distinct().count() < every.count()
+    assert spark_rows(follower_edges(tables["tweets-enriched"])) == spark_rows(follower_edges(every))
+
+
 def test_community_changes_of_the_tables(spark, sf001):
     before = {r.community_id: r.size for r in gj.community_members(spark, sf001).collect()}
     rows = nj.community_changes(spark, sf001).collect()
