@@ -1,5 +1,8 @@
 """Laws of the collection jobs: reruns change nothing, appends happen once."""
 
+import glob
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from flocklens.functions.lists import parse_id_list
@@ -26,6 +29,16 @@ def test_enrichment_rerun_changes_nothing(spark, sf001, scratch):
     assert report["rows_deleted"] == read_table(spark, sf001, "tweets").count() - first.count()
 
 
+def test_long_follower_lists_are_written_in_small_groups(spark, scratch):
+    """A much-followed author with fewer rows than a Parquet writer takes before it first looks at its memory."""
+    tweets = spark.range(40).selectExpr("string(id) _id", "'t' text", "1L userid", "'a' screenName", "5 followersCount", "5 friendsCount", "'x' hashtags", "'' location", "'' mentionids", "string(null) followers")
+    follows = spark.range(60_000).selectExpr("xxhash64(id) follower_id", "1L followee_id")
+    coll.write_snapshot(coll.tweets_storage_form(enrich.enrich_followers(tweets, follows).coalesce(1)), f"{scratch}/s")
+    groups = [pq.ParquetFile(f).metadata for f in glob.glob(f"{scratch}/s/*.parquet")]
+    rows = [m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)]
+    assert sum(rows) == 40 and max(rows) <= 30
+
+
 def test_every_null_row_of_an_author_is_filled(spark):
     # Made-up stored tweets: one author with two unfetched rows.
     tweets = spark.createDataFrame(
