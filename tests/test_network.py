@@ -139,6 +139,31 @@ def test_core_numbers(spark, rows):
     assert got == cores_by_peeling(rows)
 
 
+def test_core_rounds_broadcast_few_rows_only(spark, monkeypatch, capsys):
+    """No step sends a table to all tasks that grows with the graph, however small Spark thinks it is."""
+    rows = random_follows(random.Random(5), 70, 260)
+    plans = []
+
+    def planned(df, name):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return stored(df, name)
+
+    monkeypatch.setattr("flocklens.operators.cores.stored", planned)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        monkeypatch.setattr("flocklens.operators.cores.FEW", 0, raising=False)
+        found = core_numbers(spark.createDataFrame(rows, FOLLOWS))
+        found.explain()
+        plans.append(capsys.readouterr().out)
+        got = {r.userid: r.core for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == cores_by_peeling(rows)
+    assert "Join" in "".join(plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_core_numbers_of_the_whole_table(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/follows.parquet").select("follower_id", "followee_id").collect()]
     assert {r.userid: r.core for r in nj.core_numbers(spark, sf001).collect()} == cores_by_peeling(rows)
