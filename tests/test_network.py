@@ -17,7 +17,7 @@ from flocklens.operators.suggestions import whom_to_follow
 from flocklens.plans import graph as gj
 from flocklens.plans import network as nj
 from flocklens.sources.collections import tweets_storage_form
-from flocklens.sources.tables import stored
+from flocklens.sources.tables import stored, stored_by
 from tests.conftest import assert_same_rows, duck_for, spark_rows
 
 FOLLOWS = "follower_id long, followee_id long"
@@ -58,6 +58,26 @@ def test_influence_is_within_a_hundredth_of_the_exact_solution(spark, rows):
     assert len({got[u] for u in want if u not in followed}) <= 1
 
 
+def test_influence_takes_few_steps_that_move_only_what_arrives(spark, monkeypatch, capsys):
+    """Also where influence circulates in small circles for long, and the links are never shuffled again."""
+    rng = random.Random(2)
+    rows = [(u, u // 10 * 10 + rng.randrange(10)) for u in range(200) for _ in range(6)] + [(rng.randrange(200), rng.randrange(200)) for _ in range(40)]
+    plans = []
+
+    def planned(df, name, key):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return stored_by(df, name, key)
+
+    monkeypatch.setattr("flocklens.operators.influence.stored_by", planned)
+    got = {r.userid: r.score for r in influence(spark.createDataFrame(rows, FOLLOWS)).collect()}
+    want = exact_influence(rows)
+    assert max(abs(got[u] / want[u] - 1) for u in want) < 0.01
+    steps = plans[2:]
+    assert 2 < len(steps) < 30 and all(p.count("Exchange") == 1 for p in steps)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("flocklens_")]
+
+
 def test_influence_of_the_whole_table(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/follows.parquet").select("follower_id", "followee_id").collect()]
     want = exact_influence(rows)
