@@ -59,16 +59,22 @@ def closest_audiences(follows: DataFrame, authors: DataFrame, k: int = 10, paire
     near = _closest(near.join(members.withColumnRenamed("kind", "other"), "other"), "kind", "b", k + 1)
     near = of_kind.select("a", "kind").join(stored(near, "audience-near"), "kind").where("a <> b").select("a", "b", "common", "either")
 
-    shared = usual.join(usual.select("u", F.col("a").alias("b")), "u").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("paired"))
-    side = lambda name, s: of_kind.select(F.col("a").alias(name), F.col("kind").alias(f"kind_{s}"))
-    size = lambda name: sizes.select(F.col("a").alias(name), F.col("size").alias(f"size_{name}"))
-    shared = stored(shared, "audience-shared").join(side("a", "a"), "a", "left").join(side("b", "b"), "b", "left").join(size("a"), "a").join(size("b"), "b")
-    busy = alike.select(F.col("kind").alias("kind_a"), F.col("other").alias("kind_b"), F.col("common").alias("busy"))
-    common = F.col("paired") + F.coalesce("busy", F.lit(0))
-    shared = shared.join(busy, ["kind_a", "kind_b"], "left").select("a", "b", common.alias("common"), (F.col("size_a") + F.col("size_b") - common).alias("either"))
+    # Sizes go along with the pairs, which are many more than the links.
+    sized = stored(usual.join(sizes, "a"), "audience-sized")
+    one, two = sized.withColumnRenamed("size", "size_a"), sized.select("u", F.col("a").alias("b"), F.col("size").alias("size_b"))
+    shared = stored(one.join(two, "u").where("a < b").groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("common")), "audience-shared")
+    nobody_busy = follows_many.isEmpty()
+    if not nobody_busy:
+        side = lambda name, s: of_kind.select(F.col("a").alias(name), F.col("kind").alias(f"kind_{s}"))
+        busy = alike.select(F.col("kind").alias("kind_a"), F.col("other").alias("kind_b"), F.col("common").alias("busy"))
+        shared = shared.join(side("a", "a"), "a", "left").join(side("b", "b"), "b", "left").join(busy, ["kind_a", "kind_b"], "left")
+        shared = shared.withColumn("common", F.col("common") + F.coalesce("busy", F.lit(0)))
+    shared = shared.select("a", "b", "common", (F.col("size_a") + F.col("size_b") - F.col("common")).alias("either"))
     both = shared.select(F.explode(F.array(F.struct("a", "b", "common", "either"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "common", "either"))).alias("p"))
-    # A pair found both ways has its full count here and a lower one there.
-    pairs = both.select("p.*").unionAll(near).groupBy("a", "b").agg(F.max("common").alias("common"), F.min("either").alias("either"))
+    pairs = both.select("p.*")
+    if not nobody_busy:
+        # A pair found both ways has its full count here and a lower one there.
+        pairs = pairs.unionAll(near).groupBy("a", "b").agg(F.max("common").alias("common"), F.min("either").alias("either"))
     return _closest(pairs, "a", "b", k).select(
         F.col("a").alias("userid"), "rank", F.col("b").alias("other_userid"), "common", (F.col("common") / F.col("either")).alias("jaccard")
     )

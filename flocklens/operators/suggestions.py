@@ -24,10 +24,17 @@ def whom_to_follow(follows: DataFrame, k: int = 10, similar: int = SIMILAR) -> D
     """
     links = stored(distinct_follows(follows).where("follower_id <> followee_id").select(F.col("follower_id").alias("userid"), "followee_id"), "suggestion-links")
     followed = links.select(F.col("followee_id").alias("userid")).distinct()
-    alike = stored(closest_audiences(links.withColumnRenamed("userid", "follower_id"), followed, similar), "suggestion-alike")
-    brought = links.join(alike.select(F.col("userid").alias("followee_id"), F.col("other_userid").alias("suggested_id"), "jaccard"), "followee_id")
-    scores = brought.groupBy("userid", "suggested_id").agg(F.sum("jaccard").alias("score")).where("userid <> suggested_id")
-    new = scores.join(links.withColumnRenamed("followee_id", "suggested_id"), ["userid", "suggested_id"], "left_anti")
+    alike = closest_audiences(links.withColumnRenamed("userid", "follower_id"), followed, similar)
+    # Each link carries its account's whole list to the user, where all is added up; equal lists lie together, so they take little room.
+    lists = alike.groupBy(F.col("userid").alias("followee_id")).agg(F.sort_array(F.collect_list(F.struct("other_userid", "jaccard"))).alias("near"))
+    lists = stored(lists.select("followee_id", F.col("near.other_userid").alias("ids"), F.col("near.jaccard").alias("alike")), "suggestion-lists")
+    brought = links.join(lists, "followee_id", "left").repartition("userid")
+    # The account itself comes first, without a similarity, since it is followed already.
+    ids = F.concat(F.array("followee_id"), F.coalesce("ids", F.array().cast("array<bigint>")))
+    strengths = F.concat(F.array(F.lit(None).cast("double")), F.coalesce("alike", F.array().cast("array<double>")))
+    told = brought.select("userid", F.explode(F.arrays_zip(ids.alias("suggested_id"), strengths.alias("jaccard"))).alias("t")).select("userid", "t.suggested_id", "t.jaccard")
+    scores = told.where("userid <> suggested_id").groupBy("userid", "suggested_id").agg(F.sum("jaccard").alias("score"), F.count_if(F.col("jaccard").isNull()).alias("followed"))
+    new = scores.where("followed = 0").select("userid", "suggested_id", "score")
     best = Window.partitionBy("userid").orderBy(F.desc("score"), "suggested_id")
     learned = stored(new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k), "suggestions")
 

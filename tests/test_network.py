@@ -223,6 +223,20 @@ def test_suggestions_beat_the_most_followed_accounts(spark, data_root):
     assert found > 2 * plain
 
 
+def test_suggestions_are_gathered_in_one_shuffle(spark, monkeypatch, capsys):
+    """Links and lists meet, then all goes to its user once: three exchanges in all."""
+    plans = {}
+
+    def planned(df, name):
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        return stored(df, name)
+
+    monkeypatch.setattr("flocklens.operators.suggestions.stored", planned)
+    whom_to_follow(spark.createDataFrame(random_follows(random.Random(6), 40, 120), FOLLOWS))
+    assert plans["suggestions"].count("Exchange") == 3
+
+
 def test_short_suggestion_lists_take_whoever_is_left(spark):
     """With few accounts about, everyone is suggested all that it neither is nor follows, also who follows nearly all."""
     rows = [(0, v) for v in range(1, 9)] + [(u, (u * 3) % 9) for u in range(9)] + [(20, 9), (20, 20), (21, 21)]
